@@ -47,12 +47,12 @@ def label_map_text(items: DataFrame) -> DataFrame:
     """
     escaped = F.replace(F.replace(F.col("name"), F.lit("\\"), F.lit("\\\\")),
                         F.lit("'"), F.lit("\\'"))
-    item = F.format_string("item {\n  id: %d\n  name: '%s'\n}\n", F.col("id"), escaped)
+    item = F.format_string("item {\n  id: %d\n  name: '%s'\n}", F.col("id"), escaped)
     return (items.groupBy("namespace", "version_id")
             .agg(F.array_sort(F.collect_list(F.struct("id", "tag_id", item.alias("text"))))
                  .alias("items"))
             .select("namespace", "version_id",
-                    F.array_join(F.transform("items", lambda i: i["text"]), "").alias("text")))
+                    F.array_join(F.transform("items", lambda i: i["text"]), "\n").alias("text")))
 
 
 def merge_dictionary(current: DataFrame | None, updates: DataFrame) -> DataFrame:
