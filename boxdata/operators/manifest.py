@@ -34,14 +34,15 @@ def file_boxes(files: DataFrame, version_tags: DataFrame) -> DataFrame:
     maps = bounded_broadcast(dictionary_maps(version_tags))
     joined = files.join(maps, "version_id", "left")
 
-    def per_tag(t: Column) -> Column:
+    def per_tag(t: Column, tag_pos: Column) -> Column:
         known = F.coalesce(F.map_contains_key(F.col("tag_map"), t["id"]), F.lit(False))
         label_id = F.when(known, F.element_at(F.col("tag_map"), t["id"]))
 
-        def per_ann(a: Column) -> Column:
+        def per_ann(a: Column, ann_pos: Column) -> Column:
             poly = a["boundingPoly"]
             box = geometry.polygon_box(poly)
-            return F.struct(t["name"].alias("label"), label_id.alias("label_id"),
+            return F.struct(tag_pos.alias("tag_pos"), ann_pos.alias("ann_pos"),
+                            t["name"].alias("label"), label_id.alias("label_id"),
                             known.alias("known_tag"), geometry.n_points(poly).alias("n_points"),
                             *[box[c].alias(c) for c in geometry.BOX_FIELDS])
         return F.transform(F.coalesce(t["annotations"], F.array()), per_ann)

@@ -331,3 +331,17 @@ pb AS (SELECT version_id, count(*) AS n_boxes, count(DISTINCT label_id) AS n_cla
 SELECT pf.namespace, pf.version_id, n_files, n_tagged, coalesce(n_boxes, 0) AS n_boxes,
        coalesce(n_classes, 0) AS n_classes, coalesce(n_unknown, 0) AS n_unknown, n_missing_images
 FROM pf LEFT JOIN pb USING (version_id)"""
+
+
+def current_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes with class ids of every non-empty polygon of the current files (the ingest table)."""
+    boxes = ann.annotation_boxes(_files(spark, tables_dir), _tags(spark, tables_dir))
+    return boxes.where(F.col("n_points") > 0).select(
+        "version_id", "url", F.col("tag_pos").cast("int"), F.col("ann_pos").cast("int"),
+        "label_id", "xmin", "ymin", "xmax", "ymax")
+
+
+CURRENT_BOXES_SQL = "WITH " + CLASSED_BOXES_CTE + """
+SELECT version_id, url, CAST(tag_pos AS INTEGER) AS tag_pos, CAST(ann_pos AS INTEGER) AS ann_pos,
+       label_id, xmin, ymin, xmax, ymax
+FROM cboxes WHERE n_points > 0"""
