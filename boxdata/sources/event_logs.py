@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from boxdata.functions import protobuf as pb
+from boxdata.session import ship_package
 from boxdata.sources.files import filesystem, list_files, read_bytes
 from boxdata.sources.records import frame, unframe
 from boxdata.tables import SUMMARY
@@ -65,6 +66,7 @@ class EventLogs(DataSource):
 
 def read_event_logs(spark: SparkSession, root: str) -> DataFrame:
     """One row per event of every log file under ``root``'s run folders."""
+    ship_package(spark)
     spark.dataSource.register(EventLogs)
     return spark.read.format(FORMAT).load(root)
 
@@ -83,6 +85,7 @@ def write_event_logs(events: DataFrame, root: str) -> DataFrame:
             for wall, step, summary in zip(pdf["wall_time"], pdf["step"], pdf["summary"]):
                 out.write(frame(pb.event(float(wall), int(step), _summary_values(summary))))
         return pd.DataFrame({"run": [run], "file": [name], "n_events": [len(pdf)]})
+    ship_package(events.sparkSession)
     return (events.groupBy("run", "file")
             .applyInPandas(write_file, "run string, file string, n_events long"))
 

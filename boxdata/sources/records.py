@@ -30,6 +30,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWrit
 
 from boxdata.functions import crc32c as crc
 from boxdata.functions import protobuf as pb
+from boxdata.session import ship_package
 from boxdata.sources.files import filesystem, list_files, read_bytes
 
 FORMAT = "boxdata.records"
@@ -231,6 +232,7 @@ class RecordShards(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(RecordShards)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from boxdata.operators import metrics as m
+from boxdata.session import ship_package
 from boxdata.streaming import changelog
 
 BEST_SCHEMA = "run string, best_step long, best_map float"
@@ -46,6 +47,7 @@ def _best_group(key, batches, state):
 
 def best_steps_stream(events: DataFrame) -> DataFrame:
     """Per micro-batch, the current best mAP step of every run the batch touched."""
+    ship_package(events.sparkSession)
     scalars = m.scalar_metrics(events).where(F.col("tag") == m.MAP_TAG)
     return scalars.groupBy("run").applyInPandasWithState(
         _best_group, BEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from boxdata.session import ship_package
 from boxdata.streaming import changelog
 
 OUTPUT_SCHEMA = ("namespace string, version_id long, step string, training_status string, "
@@ -77,6 +78,7 @@ def _fold_group(key, batches, state):
 
 def status_updates_stream(updates: DataFrame) -> DataFrame:
     """Per micro-batch, the full current step rows of every version the batch touched."""
+    ship_package(updates.sparkSession)
     return updates.groupBy(*KEYS).applyInPandasWithState(
         _fold_group, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
