@@ -40,3 +40,28 @@ def running_counts(df: DataFrame, group_cols: list[str], tie_cols: list[str],
         "*", (F.col("_off") + F.row_number().over(ordered)).alias("pos"),
         *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in flag_cols])
     return out.drop("_bin", "_off", *[f"_o_{c}" for c in flag_cols])
+
+
+def range_rank(df: DataFrame, group_cols: list[str], key: str, n_ranges: int | None = None,
+               rank_col: str = "rank") -> DataFrame:
+    """Rank rows by ``key`` (ascending, byte order for text) within each group, from 1.
+
+    Spark's sampled range partitioner cuts the ``(group, key)`` order into
+    ``n_ranges`` balanced, contiguous ranges, so a large group is spread over
+    many tasks. The range number is fixed by writing the rows once to the
+    checkpoint folder; range sizes give each range's offset within its group
+    (a window over the small table of range sizes), and rows are numbered
+    inside their range.
+    """
+    from boxdata.session import materialize
+    spark = df.sparkSession
+    n = n_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
+    ranged = materialize(df.repartitionByRange(n, *group_cols, key)
+                         .withColumn("_r", F.spark_partition_id()))
+    sizes = ranged.groupBy(*group_cols, "_r").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group_cols, "_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*group_cols, "_r").orderBy(key)
+    return (ranged.join(offsets, [*group_cols, "_r"])
+            .withColumn(rank_col, (F.col("_off") + F.row_number().over(inside)).cast("long"))
+            .drop("_r", "_off"))
