@@ -43,6 +43,8 @@ class _Reader(DataSourceReader):
         return [_File(p) for p in files] or []
 
     def read(self, partition):
+        if partition is None:
+            return
         run = posixpath.basename(posixpath.dirname(partition.path))
         name = posixpath.basename(partition.path)
         for seq, payload in enumerate(unframe(read_bytes(partition.path), name)):

@@ -209,6 +209,8 @@ class _Reader(DataSourceReader):
         return [_File(p) for p in list_files(self.path, self.pattern)]
 
     def read(self, partition):
+        if partition is None:
+            return
         name = posixpath.basename(partition.path)
         for pos, payload in enumerate(unframe(read_bytes(partition.path), name)):
             yield (name, pos) + decode_example(payload)
