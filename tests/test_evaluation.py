@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from boxdata.operators import detections as dt
 from boxdata.operators import evaluation as ev

@@ -4,7 +4,6 @@ import struct
 import zlib
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from boxdata.functions import images as im
 from boxdata.operators import images as img
