@@ -23,6 +23,7 @@ CASES = [
     (ds.paginate, ds.PAGINATE_SQL),
     (ds.class_split_balance, ds.CLASS_SPLIT_BALANCE_SQL),
     (ds.version_dataset_summary, ds.VERSION_DATASET_SUMMARY_SQL),
+    (ds.current_boxes, ds.CURRENT_BOXES_SQL),
 ]
 
 
