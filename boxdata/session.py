@@ -77,22 +77,30 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``boxdata`` importable in Python workers (once per Spark context).
 
-    The package folder is zipped on the driver and added with ``addPyFile``,
-    which distributes it to every executor.
+    The package folder is zipped into a new folder under the shared
+    checkpoint folder and added with ``addPyFile``, which distributes it to
+    every executor.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    import io
     import zipfile
+
+    from boxdata.sources.files import filesystem
     pkg = os.path.dirname(os.path.abspath(__file__))
-    zpath = os.path.join(tempfile.mkdtemp(prefix="boxdata-pyfiles-"), "boxdata.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _dirs, files in os.walk(pkg):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    zpath = output_dir(spark, "pyfiles").rstrip("/") + "/boxdata.zip"
+    fs, p = filesystem(zpath)
+    with fs.open_output_stream(p) as out:
+        out.write(buf.getvalue())
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
 
