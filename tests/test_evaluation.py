@@ -155,3 +155,21 @@ def test_score_quantiles_within_allowed_error(spark, sf_small, small):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, s in enumerate(scores) if s == v]
             assert any(abs(k - exact) <= 0.01 * n + 1e-9 for k in ranks)
+
+
+def test_evaluate_version_matches_python_on_val_images(spark, sf_small, small):
+    dets, gt = small
+    from boxdata.plans import dataset as ds
+    val = {(r.version_id, r.url) for r in ds.split_dataset(spark, sf_small).collect() if r.split == "val"}
+    vdets = [d for d in ref.unique(dets) if (d["version_id"], d["path"]) in val]
+    vgt = {k: v for k, v in gt.items() if (k[0], k[1]) in val}
+    thresholds = [0.05, 0.5]
+    want = ref.evaluate(vdets, vgt, thresholds, lambda ds_: ref.caps(ref.nms(ds_)))
+    got = {(r.run, round(r.scoreThreshold, 2)): (r.precision, r.recall)
+           for r in pe.evaluate_version(spark, sf_small).collect()}
+    runs = {d["run"] for d in ref.unique(dets)}
+    assert {run for run, _ in got} == runs
+    for (run, t), (p, r) in want.items():
+        gp, gr = got[(run, t)]
+        assert (None if gp is None else round(gp, 9)) == (None if p is None else round(p, 9))
+        assert (None if gr is None else round(gr, 9)) == (None if r is None else round(r, 9))
