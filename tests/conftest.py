@@ -25,8 +25,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="boxdata-test-ckpt-")
+    warehouse = tempfile.mkdtemp(prefix="boxdata-test-warehouse-")
     session = build_session("local[8]", "boxdata-tests", 8,
-                            {"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"})
+                            {"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g",
+                             "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
