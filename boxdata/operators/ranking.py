@@ -1,13 +1,14 @@
-"""Running counts along a descending-score order without one task per group.
+"""Ranks and running counts along an order without one task per group.
 
 Average precision needs, for every detection of a (run, class), its position
 in the order ``score desc, path, det_id`` and the running number of true
-positives. A plain window would sort a whole class in one task, and one
-class can hold a large share of all detections. Instead each group is cut
-into fixed score bins: bin totals are aggregated (partially, map side),
-prefix-summed over the small bin table, joined back, and each row is ranked
-inside its own bin. The join and the in-bin window share one shuffle on
-``(group, bin)``.
+positives; page numbers need a rank by url. A plain window would sort a
+whole group in one task, and one group can hold a large share of all rows.
+Instead Spark's sampled range partitioner cuts the full order into balanced,
+contiguous ranges; the range number is fixed by writing the rows once to
+the checkpoint folder. Range totals are aggregated, prefix-summed over the
+small per-range table, joined back, and each row is ranked inside its range.
+The join and the in-range window share one shuffle on ``(group, range)``.
 """
 
 from __future__ import annotations
@@ -15,31 +16,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_BINS = 1 << 16
-
-
 def running_counts(df: DataFrame, group_cols: list[str], tie_cols: list[str],
-                   flag_cols: list[str], n_bins: int = SCORE_BINS) -> DataFrame:
+                   flag_cols: list[str], n_ranges: int | None = None) -> DataFrame:
     """Add ``pos`` (1-based place by score desc, then ``tie_cols``) and inclusive running sums.
 
     For every column ``c`` of ``flag_cols`` (0/1 integers) adds ``cum_c``.
+    The whole order ``(group, -score, ties)`` is cut into sampled, balanced
+    ranges, so even a mass of equal scores in one class is split across
+    tasks.
     """
-    binned = df.withColumn(
-        "_bin", F.least(F.floor((F.lit(1.0) - F.col("score")) * n_bins), F.lit(n_bins)).cast("int"))
-    totals = binned.groupBy(*group_cols, "_bin").agg(
+    from boxdata.session import materialize
+    spark = df.sparkSession
+    n = n_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
+    keyed = df.withColumn("_ns", -F.col("score"))
+    ranged = materialize(keyed.repartitionByRange(n, *group_cols, "_ns", *tie_cols)
+                         .withColumn("_r", F.spark_partition_id()))
+    totals = ranged.groupBy(*group_cols, "_r").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in flag_cols])
-    before = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *group_cols, "_bin",
+        *group_cols, "_r",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in flag_cols])
-    ordered = Window.partitionBy(*group_cols, "_bin").orderBy(F.col("score").desc(), *tie_cols)
+    ordered = Window.partitionBy(*group_cols, "_r").orderBy("_ns", *tie_cols)
     inside = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = binned.join(offsets, [*group_cols, "_bin"])
+    joined = ranged.join(offsets, [*group_cols, "_r"])
     out = joined.select(
         "*", (F.col("_off") + F.row_number().over(ordered)).alias("pos"),
         *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in flag_cols])
-    return out.drop("_bin", "_off", *[f"_o_{c}" for c in flag_cols])
+    return out.drop("_r", "_ns", "_off", *[f"_o_{c}" for c in flag_cols])
 
 
 def range_rank(df: DataFrame, group_cols: list[str], key: str, n_ranges: int | None = None,

@@ -35,18 +35,21 @@ def test_asof_over_many_ranges(spark):
         assert got[(run, s)] == (max(cands)[1] if cands else None)
 
 
-def test_running_counts_across_bins(spark):
+def test_running_counts_across_ranges(spark):
     rnd = random.Random(5)
-    rows = [("r", 1, f"p{rnd.randrange(50)}", i, rnd.choice([0.5, 0.25, rnd.random()]), rnd.randrange(2))
-            for i in range(2000)]
+    # Most scores tie, so ranges must split equal scores by path and det_id.
+    rows = [("r", 1, f"p{rnd.randrange(50)}", i, rnd.choice([0.5, 0.5, 0.5, 0.25, rnd.random()]),
+             rnd.randrange(2)) for i in range(2000)] + [("s", 2, "q", 0, 0.9, 1)]
     df = spark.createDataFrame(rows, "run string, label_id int, path string, det_id int, score double, tp int")
-    got = {(r.path, r.det_id): (r.pos, r.cum_tp) for r in
-           running_counts(df, ["run", "label_id"], ["path", "det_id"], ["tp"], n_bins=8).collect()}
-    order = sorted(rows, key=lambda r: (-r[4], r[2], r[3]))
-    c = 0
-    for i, r in enumerate(order, 1):
-        c += r[5]
-        assert got[(r[2], r[3])] == (i, c)
+    got = {(r.run, r.path, r.det_id): (r.pos, r.cum_tp) for r in
+           running_counts(df, ["run", "label_id"], ["path", "det_id"], ["tp"], n_ranges=8).collect()}
+    assert len(got) == len(rows)
+    for run in ("r", "s"):
+        order = sorted((r for r in rows if r[0] == run), key=lambda r: (-r[4], r[2], r[3]))
+        c = 0
+        for i, r in enumerate(order, 1):
+            c += r[5]
+            assert got[(run, r[2], r[3])] == (i, c)
 
 
 def test_split_sizes_and_independence_from_partitioning(spark):
