@@ -1,4 +1,4 @@
-"""Shared reference SQL fragments (DuckDB dialect) used by the reference queries.
+"""Shared SQL fragments (DuckDB dialect) for the SQL statements that restate the jobs.
 
 Each job module keeps the SQL statement of what its job computes next to the
 job; these fragments are the common table expressions they start from. The

@@ -10,6 +10,7 @@ from boxdata.operators.split import assign_split
 
 
 def test_range_rank_over_many_ranges(spark):
+    # Urls and groups made up for the test; one group holds most rows.
     rnd = random.Random(7)
     rows = [("hot", f"u{rnd.randrange(10**6):07d}") for _ in range(3000)]
     rows += [(f"g{i}", f"u{rnd.randrange(100):03d}") for i in range(20) for _ in range(5)]

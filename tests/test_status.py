@@ -87,6 +87,7 @@ def _ts(h):
 
 
 def test_fold_worked_case(spark):
+    # Status updates made up for the test.
     rows = [
         (1, "ns", 1, _ts(1), 0, "createDataset", "createDataset", ["a", "1"], _ts(1)),
         (2, "ns", 1, _ts(2), 1, "startTrainingJob", "startTrainingJob", ["b", "1"], _ts(2)),
@@ -108,6 +109,7 @@ def test_fold_worked_case(spark):
 
 
 def test_null_and_different_new_step(spark):
+    # Status updates made up for the test.
     rows = [
         (1, "ns", 1, _ts(1), 0, "createDataset", None, ["a", "1"], _ts(1)),
         (2, "ns", 1, _ts(2), 1, "createDataset", "createTfRecord", [], _ts(2)),
