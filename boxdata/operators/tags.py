@@ -67,3 +67,39 @@ def merge_dictionary(current: DataFrame | None, updates: DataFrame) -> DataFrame
         merged = current.select(*cols).unionByName(merged)
     return current_tags(merged).select(
         "namespace", "version_id", "tag_id", "label_map_id", "name", "updated_at")
+
+
+def _generations(spark, table: str) -> list[int]:
+    from boxdata.sources.files import filesystem
+    import pyarrow.fs as pafs
+    fs, base = filesystem(table)
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        return []
+    found = []
+    for info in fs.get_file_info(pafs.FileSelector(base)):
+        name = info.base_name
+        if info.type == pafs.FileType.Directory and name.startswith("generation="):
+            if fs.get_file_info(f"{info.path}/_SUCCESS").type != pafs.FileType.NotFound:
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_current(spark, table: str) -> DataFrame:
+    """The newest complete generation of a dictionary table."""
+    gens = _generations(spark, table)
+    if not gens:
+        raise FileNotFoundError(f"no dictionary generation under {table}")
+    return spark.read.parquet(f"{table.rstrip('/')}/generation={gens[-1]}")
+
+
+def merge_into(spark, table: str, updates: DataFrame) -> None:
+    """Merge dictionary rows into the table as a new generation (the old one stays readable).
+
+    A generation counts once its ``_SUCCESS`` marker exists, so a failed merge
+    leaves the previous generation current.
+    """
+    gens = _generations(spark, table)
+    current = read_current(spark, table) if gens else None
+    nxt = (gens[-1] + 1) if gens else 0
+    merge_dictionary(current, updates).write.mode("overwrite").parquet(
+        f"{table.rstrip('/')}/generation={nxt}")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxdata import tables
 from boxdata.operators import status as st
+from boxdata.session import output_dir
 
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,13 +60,24 @@ def stalled_versions(spark: SparkSession, tables_dir: str, as_of=None,
     return out.where(not_done & (F.col("hours").isNull() | (F.col("hours") > limit_hours)))
 
 
-def record_deployment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_deployment(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Set the done step's deployment locations of each deployed version and mark it done.
 
     Deployments apply in (requested_at, deployment_id) order, each overwriting
-    both locations, so the last one decides them. Versions without a done
-    step are quarantined (see :func:`deployment_quarantine`).
+    both locations, so the last one decides them. Deployments of versions
+    without a done step go to ``<out>/_quarantine``; the updated version
+    state is written to ``<out>/versions`` and read back.
     """
+    target = out or output_dir(spark, "deployments")
+    deployment_quarantine(spark, tables_dir).write.mode("overwrite").parquet(
+        posixpath.join(target, "_quarantine"))
+    deployment_state(spark, tables_dir).write.mode("overwrite").parquet(
+        posixpath.join(target, "versions"))
+    return spark.read.parquet(posixpath.join(target, "versions"))
+
+
+def deployment_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deployed versions with a done step: final locations, status and done payload."""
     rows = version_status(spark, tables_dir).where(F.col("step") == "done")
     last = (tables.load(spark, tables_dir, "deployments")
             .groupBy("namespace", "version_id")
