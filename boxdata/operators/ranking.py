@@ -70,3 +70,31 @@ def range_rank(df: DataFrame, group_cols: list[str], key: str, n_ranges: int | N
     return (ranged.join(offsets, [*group_cols, "_r"])
             .withColumn(rank_col, (F.col("_off") + F.row_number().over(inside)).cast("long"))
             .drop("_r", "_off"))
+
+
+def previous_non_null(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                      value_col: str, out_col: str, n_ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value_col`` strictly before each row in its group's order.
+
+    The (group, order) sequence is cut into sampled ranges; inside a range the
+    value is carried forward by a window, and the last value of all earlier
+    ranges of the group comes from a window over the small per-range table.
+    """
+    from boxdata.session import materialize
+    spark = df.sparkSession
+    n = n_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
+    ranged = materialize(df.repartitionByRange(n, *group_cols, *order_cols)
+                         .withColumn("_r", F.spark_partition_id()))
+    order = F.struct(*order_cols)
+    last_in_range = (ranged.where(F.col(value_col).isNotNull())
+                     .groupBy(*group_cols, "_r")
+                     .agg(F.max_by(value_col, order).alias("_v")))
+    earlier = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.select(*group_cols, "_r").distinct().join(last_in_range, [*group_cols, "_r"], "left")
+    carried = ranges.select(*group_cols, "_r",
+                            F.last("_v", ignorenulls=True).over(earlier).alias("_carry"))
+    inside = (Window.partitionBy(*group_cols, "_r").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = ranged.join(carried, [*group_cols, "_r"]).withColumn(
+        out_col, F.coalesce(F.last(value_col, ignorenulls=True).over(inside), F.col("_carry")))
+    return out.drop("_r", "_carry")

@@ -11,9 +11,10 @@ Updates are folded in ``(ts, seq, update_id)`` order:
 4. If the previous status differs from ``new_step`` and is in ``data``, its
    ``endedAt`` becomes the update's time. The status becomes ``new_step``.
 
-The fold runs per version as a JVM-side ``aggregate`` over the version's
-sorted updates. A workflow has a handful of steps, so the per-version list is
-small; repeated deliveries are removed by a partial aggregate first.
+:func:`step_table` computes the fold's result with grouped aggregates and
+one carried-forward column, so no version's updates are gathered in one
+place. :func:`fold_versions` states the fold literally, as a JVM-side
+``aggregate`` over a version's sorted updates; it serves as a cross-check.
 """
 
 from __future__ import annotations
@@ -102,3 +103,63 @@ def step_rows(folded: DataFrame) -> DataFrame:
 
 def parse_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+
+
+def step_table(updates: DataFrame) -> DataFrame:
+    """Final status rows of every (version, step), without collecting a version's updates.
+
+    The fold's result can be stated per step ``s`` through a few order
+    statistics over the version's de-duplicated updates, in
+    ``(ts, seq, update_id)`` order:
+
+    * the payload is that of the last update with ``step = s`` (``L``);
+    * a *reset* is an update with ``step = s`` whose ``new_step`` is null or
+      another step; after the last reset ``R`` the start is ``R``'s own
+      ``startedAt`` if its payload has one, else the time of the first later
+      update with ``new_step = s`` (with no reset: the first such update from
+      the step's first update on);
+    * the end is the time of the last update from ``L`` on whose previous
+      status is ``s`` and whose ``new_step`` is another step, else ``L``'s own
+      ``endedAt``;
+    * the status is the last non-null ``new_step``.
+
+    Only the previous status needs the order; it is carried forward over
+    sampled ranges (:func:`boxdata.operators.ranking.previous_non_null`).
+    Everything else is grouped aggregation with a partial, map-side step.
+    """
+    from boxdata.operators.ranking import previous_non_null
+    keys = ["namespace", "version_id"]
+    u = unique_updates(updates).select(
+        *keys, "update_id", "ts", "seq", "step", "new_step",
+        args_payload(F.col("args")).alias("payload"), seconds_text(F.col("ts")).alias("at"))
+    u = previous_non_null(u, keys, ["ts", "seq", "update_id"], "new_step", "prev")
+    o = F.struct("ts", "seq", "update_id")
+    u = u.withColumn("o", o)
+    reset = F.col("new_step").isNull() | (F.col("new_step") != F.col("step"))
+    steps = u.groupBy(*keys, "step").agg(
+        F.min("o").alias("first_o"), F.max("o").alias("last_o"),
+        F.max_by("payload", "o").alias("payload"),
+        F.max(F.when(reset, F.col("o"))).alias("reset_o"),
+        F.max_by(F.when(reset, F.element_at("payload", F.lit(STARTED))), F.when(reset, F.col("o")))
+        .alias("reset_started"))
+    sets = (u.where(F.col("new_step").isNotNull())
+            .select(*keys, F.col("new_step").alias("step"), "o", "at")
+            .join(steps.select(*keys, "step", "first_o", "reset_o"), [*keys, "step"])
+            .where((F.col("o") >= F.col("first_o"))
+                   & (F.col("reset_o").isNull() | (F.col("o") > F.col("reset_o"))))
+            .groupBy(*keys, "step").agg(F.min_by("at", "o").alias("first_set")))
+    ends = (u.where(F.col("new_step").isNotNull() & F.col("prev").isNotNull()
+                    & (F.col("new_step") != F.col("prev")))
+            .select(*keys, F.col("prev").alias("step"), "o", "at")
+            .join(steps.select(*keys, "step", "last_o"), [*keys, "step"])
+            .where(F.col("o") >= F.col("last_o"))
+            .groupBy(*keys, "step").agg(F.max_by("at", "o").alias("last_end")))
+    status = (u.where(F.col("new_step").isNotNull()).groupBy(*keys)
+              .agg(F.max_by("new_step", "o").alias("training_status")))
+    started = F.when(F.col("reset_o").isNotNull() & F.col("reset_started").isNotNull(),
+                     F.col("reset_started")).otherwise(F.col("first_set"))
+    ended = F.coalesce(F.col("last_end"), F.element_at("payload", F.lit(ENDED)))
+    return (steps.join(sets, [*keys, "step"], "left").join(ends, [*keys, "step"], "left")
+            .join(status, keys, "left")
+            .select(*keys, "step", "training_status", without_times(F.col("payload")).alias("payload"),
+                    started.alias("started_at"), ended.alias("ended_at")))

@@ -24,7 +24,7 @@ def parse_status_args(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version's final status and each step's payload, start and end time."""
-    return st.step_rows(st.fold_versions(_updates(spark, tables_dir)))
+    return st.step_table(_updates(spark, tables_dir))
 
 
 def step_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,16 +46,18 @@ def stalled_versions(spark: SparkSession, tables_dir: str, as_of=None,
     ``as_of`` defaults to the latest update time in the table.
     """
     updates = _updates(spark, tables_dir)
-    folded = st.fold_versions(updates)
     if as_of is None:
         as_of = updates.agg(F.max("ts")).first()[0]
     as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    started = F.element_at(F.element_at("data", F.col("training_status")), F.lit(st.STARTED))
-    start_ts = st.parse_time(started)
+    rows = st.step_table(updates)
+    current = rows.where(F.col("step") == F.col("training_status")).select(
+        "namespace", "version_id", "started_at")
+    versions = rows.select("namespace", "version_id", "training_status").distinct()
+    start_ts = st.parse_time(F.col("started_at"))
     hours = (F.unix_micros(as_of_col.cast("timestamp"))
              - F.unix_micros(start_ts.cast("timestamp"))) / 3.6e9
-    out = folded.select("namespace", "version_id", "training_status",
-                        started.alias("started_at"), hours.alias("hours"))
+    out = (versions.join(current, ["namespace", "version_id"], "left")
+           .select("namespace", "version_id", "training_status", "started_at", hours.alias("hours")))
     not_done = F.col("training_status").isNull() | (F.col("training_status") != "done")
     return out.where(not_done & (F.col("hours").isNull() | (F.col("hours") > limit_hours)))
 

@@ -67,3 +67,18 @@ def test_split_sizes_and_independence_from_partitioning(spark):
     assert sizes["v"] == {"train": 63, "val": 13, "test": 14}
     assert sizes["w"] == {"train": 2, "val": 1, "test": 1}
     assert sizes["x"] == {"train": 23, "val": 5, "test": 6}
+
+
+def test_previous_non_null_over_many_ranges(spark):
+    from boxdata.operators.ranking import previous_non_null
+    rnd = random.Random(11)
+    # Rows made up for the test: one hot group, values often null.
+    rows = [("hot", i, rnd.choice([None, None, "a", "b", "c"])) for i in range(3000)]
+    rows += [("cold", i, rnd.choice([None, "x"])) for i in range(10)]
+    df = spark.createDataFrame(rows, "g string, o long, v string")
+    got = {(r.g, r.o): r.prev for r in previous_non_null(df, ["g"], ["o"], "v", "prev", n_ranges=16).collect()}
+    last = {}
+    for g, o, v in sorted(rows):
+        assert got[(g, o)] == last.get(g)
+        if v is not None:
+            last[g] = v

@@ -100,6 +100,9 @@ def test_fold_worked_case(spark):
     df = spark.createDataFrame(rows, schema)
     got = {r.step: (r.training_status, r.payload, r.started_at, r.ended_at)
            for r in st.step_rows(st.fold_versions(df)).collect()}
+    aggregated = {r.step: (r.training_status, r.payload, r.started_at, r.ended_at)
+                  for r in st.step_table(df).collect()}
+    assert aggregated == got
     t = {h: _ts(h).strftime(FMT) for h in range(1, 5)}
     assert got == {
         "createDataset": ("done", {"a": "1"}, t[1], t[2]),
@@ -120,6 +123,8 @@ def test_null_and_different_new_step(spark):
     df = spark.createDataFrame(rows, schema)
     got = sorted(tuple(r) for r in st.step_rows(st.fold_versions(df)).select(
         "step", "training_status", "started_at", "ended_at").collect())
+    assert got == sorted(tuple(r) for r in st.step_table(df).select(
+        "step", "training_status", "started_at", "ended_at").collect())
     ups = [(r[3], r[4], r[0], r[5], python_payload(r[7]), r[6]) for r in rows]
     status, data = python_fold(ups)
     want = sorted((s, status, p.get("startedAt"), p.get("endedAt")) for s, p in data.items())
@@ -130,3 +135,12 @@ def test_null_and_different_new_step(spark):
 def test_derived_status_jobs_run(spark, sf_mid, job):
     df = job(spark, sf_mid)
     assert df.count() >= 0
+
+
+def test_literal_fold_matches_python_fold(spark, sf_mid):
+    rows = [r.asDict() for r in spark.read.parquet(f"{sf_mid}/status_updates.parquet").collect()]
+    df = spark.read.parquet(f"{sf_mid}/status_updates.parquet")
+    got = sorted(((r.namespace, r.version_id, r.step, r.training_status,
+                   tuple(sorted(r.payload.items())), r.started_at, r.ended_at)
+                  for r in st.step_rows(st.fold_versions(df)).collect()), key=repr)
+    assert got == brute_version_status(rows)
