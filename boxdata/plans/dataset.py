@@ -14,6 +14,7 @@ from boxdata import tables
 from boxdata.functions.common import bounded_broadcast
 from boxdata.operators import annotations as ann
 from boxdata.operators import manifest, split, tags
+from boxdata.session import write_quarantine
 from boxdata.plans.sql_common import (ANNOTATIONS_CTE, CLASSED_BOXES_CTE, CURRENT_FILES_CTE,
                                       CURRENT_TAGS_CTE, SPLIT_CTE)
 
@@ -59,9 +60,12 @@ SELECT namespace, version_id, url, CAST(tag_pos AS INTEGER) AS tag_pos,
 FROM boxes"""
 
 
-def polygon_to_box(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bounding box of every non-empty polygon; empty ones are left to the quarantine job."""
+def polygon_to_box(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Bounding box of every non-empty polygon; empty polygons are written to a quarantine."""
     boxes = ann.with_boxes(ann.flatten(_files(spark, tables_dir)))
+    write_quarantine(boxes.where(F.col("n_points") == 0).select(
+        "version_id", "url", "tag_pos", "ann_pos", F.lit("empty_polygon").alias("reason")),
+        "polygons", quarantine)
     return boxes.where(F.col("n_points") > 0).select(
         "version_id", "url", F.col("tag_pos").cast("int"), F.col("ann_pos").cast("int"),
         "xmin", "ymin", "xmax", "ymax")
@@ -269,9 +273,19 @@ def manifest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.pack(manifest.file_boxes(files, _tags(spark, tables_dir)))
 
 
-def pack_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One manifest row per tagged file with six aligned ';'-joined lists."""
-    return manifest_rows(spark, tables_dir).select(
+def pack_manifest(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One manifest row per tagged file with six aligned ';'-joined lists.
+
+    Boxes left out (no class, or ';' in the label) are written to a quarantine.
+    """
+    rows = manifest_rows(spark, tables_dir)
+    b = rows.select("version_id", F.col("url").alias("path"), F.posexplode("boxes").alias("pos", "b"))
+    left_out = b.where((F.col("b.n_points") > 0) & ~manifest.packable(F.col("b"))).select(
+        "version_id", "path", "pos", F.col("b.label").alias("label"),
+        F.when(F.col("b.label_id").isNull(), F.lit("no_class"))
+        .otherwise(F.lit("semicolon_in_label")).alias("reason"))
+    write_quarantine(left_out, "manifest-boxes", quarantine)
+    return rows.select(
         "version_id", F.col("url").alias("path"), "name", *manifest.LIST_FIELDS)
 
 
@@ -294,9 +308,12 @@ FROM files f LEFT JOIN lists l ON f.version_id = l.version_id AND f.url = l.url
 WHERE coalesce(len(f.tags), 0) > 0"""
 
 
-def unpack_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, aligned arrays from packed manifest rows; unaligned rows are left out."""
-    rows = manifest.unpack(pack_manifest(spark, tables_dir))
+def unpack_manifest(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed, aligned arrays from packed manifest rows; unaligned rows go to a quarantine."""
+    rows = manifest.unpack(manifest_rows(spark, tables_dir).select(
+        "version_id", F.col("url").alias("path"), "name", *manifest.LIST_FIELDS))
+    write_quarantine(rows.where(~F.col("aligned")).select(
+        "version_id", "path", F.lit("unequal_lists").alias("reason")), "manifest-rows", quarantine)
     return rows.where("aligned").select(
         "version_id", "path", "labels", "label_ids", "xmins", "xmaxs", "ymins", "ymaxs")
 

@@ -113,3 +113,10 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_quarantine(rows, name: str, out: str | None = None) -> str:
+    """Write records set aside by a job (with their reason) as Parquet; return the folder."""
+    target = out or output_dir(rows.sparkSession, f"{name}-quarantine")
+    rows.write.mode("overwrite").parquet(target)
+    return target

@@ -154,3 +154,25 @@ def test_approx_images_per_class_error(spark, sf_mid):
     assert set(got) == set(exact)
     close = sum(1 for k, v in got.items() if abs(v - len(exact[k])) <= 0.05 * len(exact[k]))
     assert close >= math.ceil(0.95 * len(got))
+
+
+def test_quarantines_hold_the_rows_left_out(spark, sf_mid, tmp_path):
+    from boxdata.plans import box_table as bt
+    from boxdata.plans import images as pi
+    from boxdata.plans.sql_common import ANNOTATIONS_CTE
+
+    from .conftest import duckdb_query
+    q = str(tmp_path / "polygons")
+    ds.polygon_to_box(spark, sf_mid, quarantine=q).count()
+    empty = duckdb_query(sf_mid, "WITH " + ANNOTATIONS_CTE + " SELECT count(*) AS n FROM boxes WHERE n_points = 0")
+    assert spark.read.parquet(q).count() == empty.rows[0][0]
+    q = str(tmp_path / "boxes")
+    bt.group_boxes(spark, sf_mid, quarantine=q).count()
+    partial = duckdb_query(sf_mid, """SELECT count(*) FROM labelled_boxes
+        WHERE NOT (label IS NULL AND xmin IS NULL AND ymin IS NULL AND xmax IS NULL AND ymax IS NULL)
+          AND (label IS NULL OR xmin IS NULL OR ymin IS NULL OR xmax IS NULL OR ymax IS NULL)""")
+    assert spark.read.parquet(q).count() == partial.rows[0][0]
+    q = str(tmp_path / "images")
+    pi.image_metadata(spark, sf_mid, quarantine=q).count()
+    reasons = {r.reason for r in spark.read.parquet(q).collect()}
+    assert reasons <= {"empty", "unreadable"} and reasons
