@@ -77,14 +77,20 @@ SELECT version_id, url, CAST(tag_pos AS INTEGER) AS tag_pos, CAST(ann_pos AS INT
 FROM boxes WHERE n_points > 0"""
 
 
-def resolve_tag_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class id of every annotation from the newest dictionary row of its tag."""
+def resolve_tag_ids(spark: SparkSession, tables_dir: str, on_unknown: str = "null") -> DataFrame:
+    """Class id of every annotation from the newest dictionary row of its tag.
+
+    ``on_unknown`` ("null", "drop" or "error") decides what a tag without a
+    class does.
+    """
+    from boxdata.operators.boxes import on_unknown_rows
     flat = ann.flatten(_files(spark, tables_dir))
     cur = bounded_broadcast(tags.current_tags(_tags(spark, tables_dir)).select(
         "version_id", "tag_id", F.col("label_map_id").alias("label_id")))
-    return flat.join(cur, ["version_id", "tag_id"], "left").select(
+    rows = flat.join(cur, ["version_id", "tag_id"], "left").select(
         "version_id", "url", F.col("tag_pos").cast("int"), F.col("ann_pos").cast("int"),
         "tag_id", F.col("tag_name").alias("label"), "label_id")
+    return on_unknown_rows(rows, "label_id", F.col("tag_id"), on_unknown)
 
 
 RESOLVE_TAG_IDS_SQL = "WITH " + CLASSED_BOXES_CTE + """

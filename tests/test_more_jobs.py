@@ -176,3 +176,18 @@ def test_quarantines_hold_the_rows_left_out(spark, sf_mid, tmp_path):
     pi.image_metadata(spark, sf_mid, quarantine=q).count()
     reasons = {r.reason for r in spark.read.parquet(q).collect()}
     assert reasons <= {"empty", "unreadable"} and reasons
+
+
+def test_unknown_label_policies(spark):
+    from pyspark.errors import PySparkException
+
+    from boxdata.operators import boxes as bx
+    # Box rows and label map made up for the test.
+    boxes = spark.createDataFrame([("p", "TRAIN", "cat"), ("p", "TRAIN", "Cat "), ("q", "TEST", None)],
+                                  "path string, type string, label string")
+    lm = spark.createDataFrame([(1, "cat")], "id int, name string")
+    assert sorted((r.label, r.label_id) for r in bx.encode_labels(boxes, lm).collect()) == \
+        [("Cat ", None), ("cat", 1)]
+    assert [(r.label, r.label_id) for r in bx.encode_labels(boxes, lm, "drop").collect()] == [("cat", 1)]
+    with pytest.raises(PySparkException, match="unknown key: Cat"):
+        bx.encode_labels(boxes, lm, "error").collect()
