@@ -9,6 +9,7 @@ bounded labelled sample; whole texts are scored in batches of windows.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from boxdata.llm import scoring, words
+from boxdata.session import ship_package
 
 WINDOW = 256
 WIDTHS = (2, 4)
@@ -142,13 +144,11 @@ def predict(column: pa.Array, net: Network, pairs: list[np.ndarray]) -> dict[str
     return {"lang_pred": names, "score": scores}
 
 
-def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 1500, max_chars: int = 2000) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every document.
+def fit(labelled: DataFrame, per_language: int = 1500, max_chars: int = 2000) -> Network:
+    """Train on at most ``per_language`` texts of each language of ``labelled`` (``doc_id, text, lang``).
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``; null languages teach
-    nothing. Texts that are null or hold no letter are ``und`` with score 0,
-    and so is every text if nothing is labelled. Rows with equal ids are
-    scored one by one.
+    Null languages teach nothing. Without any labelled text the network
+    knows no language.
     """
     sample = scoring.labelled_sample(labelled, labelled, "lang", per_language, max_chars)
     names = sample["label"].to_pylist()
@@ -158,17 +158,40 @@ def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 1500, max
         x, row = cut(part)
         windows.append(x)
         rows.append(row + part.begin)
-    if languages and sum(map(len, windows)):
-        target = np.array([languages.index(x) for x in names])[np.concatenate(rows)]
-        net = train(np.concatenate(windows), target, languages)
-    else:
-        net = Network([np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS], *[np.zeros(0)] * 3, [])
-    sent = docs.sparkSession.sparkContext.broadcast(net)
-    tables: list = []
+    if not sum(map(len, windows)):
+        return Network([np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS], *[np.zeros(0)] * 3, [])
+    target = np.array([languages.index(x) for x in names])[np.concatenate(rows)]
+    return train(np.concatenate(windows), target, languages)
+
+
+def _predictor(docs: DataFrame, labelled: DataFrame, **limits):
+    """A function for tasks that predicts a column of texts."""
+    sent, tables = docs.sparkSession.sparkContext.broadcast(fit(labelled, **limits)), []
 
     def run(texts: pa.Array) -> dict[str, np.ndarray]:
         if not tables:
             tables.extend(byte_pairs(f) for f in sent.value.filters)
         return predict(texts, sent.value, tables)
+    return run
+
+
+def identify(docs: DataFrame, labelled: DataFrame, **limits) -> DataFrame:
+    """``doc_id, lang_pred, score`` of every document; ``labelled`` and ``limits`` as for :func:`fit`.
+
+    Texts that are null or hold no letter are ``und`` with score 0, and so is
+    every text if nothing is labelled. Rows with equal ids are scored one by
+    one.
+    """
+    return scoring.score_texts(docs, _predictor(docs, labelled, **limits), "lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, labelled: DataFrame, least: float = 0.5, **limits) -> DataFrame:
+    """The rows of ``docs`` whose language is told with a score of ``least`` or more."""
+    predicted = _predictor(docs, labelled, **limits)
+    ship_package(docs.sparkSession)
 
-    return scoring.score_texts(docs, run, "lang_pred string, score double")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = predicted(batch.column("text"))
+            yield batch.filter(pa.array((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least)))
+    return docs.mapInArrow(run, docs.schema)

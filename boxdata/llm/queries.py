@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxdata.llm import (fingerprints, language, lines, mixing, passages, quality, scoring, sharding,
-                         toxicity)
+from boxdata.llm import (decontamination, fingerprints, language, lines, mixing, near_copies, passages,
+                         quality, scoring, sharding, toxicity)
 from boxdata.tables import load
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -63,3 +63,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """What is left of every document without 13-word passages that an earlier document has."""
     kept = passages.remove_repeated_passages(load(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it lies."""
+    return decontamination.find_items(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingle sets are at least 90% alike."""
+    return near_copies.join_near_copies(load(spark, tables_dir, "documents"), size=3, percent=90)
