@@ -1,21 +1,10 @@
-"""Small shared expressions and join helpers."""
+"""Small shared expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A dictionary side is broadcast only when it has at most this many rows;
-# beyond that the join is left to the planner (sort-merge, or a broadcast
-# chosen by adaptive execution from measured shuffle sizes).
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def checkpoint_step(path: Column) -> Column:
     """The global step of a checkpoint path: the integer after the last ``ckpt-``."""

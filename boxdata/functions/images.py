@@ -83,9 +83,9 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
         elif kind == 2:
             cur = line + prev
         elif kind == 1:
-            cur = line.copy()
-            for x in range(bpp, stride):
-                cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
+            padded = np.zeros(-(-stride // bpp) * bpp, dtype=np.int64)
+            padded[:stride] = line
+            cur = padded.reshape(-1, bpp).cumsum(0).ravel()[:stride]
         else:
             cur = line.copy()
             p = prev.astype(np.int32)
@@ -110,15 +110,19 @@ def decode_png(data: bytes) -> np.ndarray:
         elif kind == b"PLTE":
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
     width, height, depth, ctype, _, _, interlace = ihdr
-    if interlace or depth not in (8, 16):
+    if interlace or depth not in (1, 2, 4, 8, 16):
         raise ValueError("unsupported PNG layout")
     channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[ctype]
-    bpp = channels * depth // 8
-    stride = width * bpp
+    bpp = max(1, channels * depth // 8)
+    stride = (width * channels * depth + 7) // 8
     raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
     pix = _unfilter(raw[: height * (stride + 1)], height, stride, bpp)
     if depth == 16:
         pix = pix.reshape(height, width * channels, 2)[:, :, 0]
+    if depth < 8:  # several grey or palette values in a byte, the first in the high bits
+        bits = np.unpackbits(pix, axis=1)[:, :width * depth].reshape(height, width, depth)
+        pix = (bits << np.arange(depth - 1, -1, -1, dtype=np.uint8)).sum(2, dtype=np.uint8)
+        pix = pix if ctype == 3 else pix * np.uint8(255 // (2 ** depth - 1))
     pix = pix.reshape(height, width, channels)
     if ctype == 3:
         return palette[pix[:, :, 0]]
@@ -150,6 +154,15 @@ def decode(data: bytes) -> np.ndarray:
     raise ValueError("not a PNG or BMP image")
 
 
+def decode_problem(data: bytes) -> str | None:
+    """Why an image cannot be decoded, or null."""
+    try:
+        decode(data)
+    except (ValueError, TypeError, IndexError, KeyError, zlib.error, struct.error) as error:
+        return f"undecodable: {error}"
+    return None
+
+
 def _axis(out_size: int, in_size: int):
     scale = in_size / out_size
     src = (np.arange(out_size, dtype=np.float64) + 0.5) * scale - 0.5

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxdata.functions import images as im
-from boxdata.functions.common import basename, bounded_broadcast
+from boxdata.functions.common import basename
 from boxdata.operators.boxes import box_kind
 
 
@@ -54,7 +54,7 @@ def box_table_images(boxes: DataFrame, label_map: DataFrame, types: list[str]) -
     Labels match label-map names exactly; rows with other labels and partly
     null rows add no object, and an all-null row marks an image with no boxes.
     """
-    lm = bounded_broadcast(label_map.select(F.col("name").alias("label"), F.col("id").alias("label_id")))
+    lm = label_map.select(F.col("name").alias("label"), F.col("id").alias("label_id"))
     rows = box_kind(boxes.where(F.col("type").isin(*types))).join(lm, "label", "left")
     obj = F.when((F.col("kind") == "box") & F.col("label_id").isNotNull(),
                  F.struct("xmin", "ymin", "xmax", "ymax", "label", "label_id"))
@@ -63,7 +63,7 @@ def box_table_images(boxes: DataFrame, label_map: DataFrame, types: list[str]) -
 
 def box_table_quarantine(boxes: DataFrame, label_map: DataFrame, types: list[str]) -> DataFrame:
     """Box rows of the listed types left out of examples: labels missing from the map, partly null rows."""
-    lm = bounded_broadcast(label_map.select(F.col("name").alias("label"), F.lit(True).alias("_known")))
+    lm = label_map.select(F.col("name").alias("label"), F.lit(True).alias("_known"))
     rows = box_kind(boxes.where(F.col("type").isin(*types))).join(lm, "label", "left")
     reason = (F.when(F.col("kind") == "partial", F.lit("partly_null_box"))
               .when((F.col("kind") == "box") & F.col("_known").isNull(), F.lit("unknown_label")))

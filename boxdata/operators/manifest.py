@@ -1,8 +1,8 @@
 """Manifest rows: a file's boxes packed into six aligned ';'-joined text lists.
 
 Packing works on each file row's nested tags with higher-order functions, so
-a file's boxes never leave its row: the only join is with the version's tag
-dictionary, held as one map per version.
+a file's boxes never leave its row. The classes of a file's own tags are looked
+up by tag id and come back to it as one small map.
 """
 
 from __future__ import annotations
@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxdata.functions import geometry
-from boxdata.functions.common import bounded_broadcast
 from boxdata.operators.tags import current_tags
 
 LIST_FIELDS = ("labels", "labelIds", "xmins", "xmaxs", "ymins", "ymaxs")
 
 
-def dictionary_maps(version_tags: DataFrame) -> DataFrame:
-    """One row per version: ``tag_map`` from tag id to class id (null class kept)."""
-    cur = current_tags(version_tags)
-    return (cur.groupBy("version_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("tag_id", "label_map_id")))
-                 .alias("tag_map")))
+def file_tag_maps(files: DataFrame, version_tags: DataFrame) -> DataFrame:
+    """One row per file with known tags: ``tag_map`` from its tag ids to class ids (null class kept)."""
+    used = files.select("version_id", "url", F.explode(F.array_distinct(
+        F.transform("tags", lambda t: t["id"]))).alias("tag_id"))
+    return (used.join(current_tags(version_tags).select("version_id", "tag_id", "label_map_id"),
+                      ["version_id", "tag_id"])
+            .groupBy("version_id", "url")
+            .agg(F.map_from_entries(F.collect_set(F.struct("tag_id", "label_map_id"))).alias("tag_map")))
 
 
 def file_boxes(files: DataFrame, version_tags: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ def file_boxes(files: DataFrame, version_tags: DataFrame) -> DataFrame:
     Each element has the file's tag name, the class, whether the tag is known,
     the point count and the bounding box.
     """
-    maps = bounded_broadcast(dictionary_maps(version_tags))
-    joined = files.join(maps, "version_id", "left")
+    joined = files.join(file_tag_maps(files, version_tags), ["version_id", "url"], "left")
 
     def per_tag(t: Column, tag_pos: Column) -> Column:
         known = F.coalesce(F.map_contains_key(F.col("tag_map"), t["id"]), F.lit(False))

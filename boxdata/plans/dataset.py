@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxdata import tables
-from boxdata.functions.common import bounded_broadcast
 from boxdata.operators import annotations as ann
 from boxdata.operators import manifest, split, tags
 from boxdata.session import write_quarantine
@@ -85,8 +84,8 @@ def resolve_tag_ids(spark: SparkSession, tables_dir: str, on_unknown: str = "nul
     """
     from boxdata.operators.boxes import on_unknown_rows
     flat = ann.flatten(_files(spark, tables_dir))
-    cur = bounded_broadcast(tags.current_tags(_tags(spark, tables_dir)).select(
-        "version_id", "tag_id", F.col("label_map_id").alias("label_id")))
+    cur = tags.current_tags(_tags(spark, tables_dir)).select(
+        "version_id", "tag_id", F.col("label_map_id").alias("label_id"))
     rows = flat.join(cur, ["version_id", "tag_id"], "left").select(
         "version_id", "url", F.col("tag_pos").cast("int"), F.col("ann_pos").cast("int"),
         "tag_id", F.col("tag_name").alias("label"), "label_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from boxdata import tables
 from boxdata.operators import status as st
 from boxdata.session import output_dir
+from boxdata.streaming import changelog
 
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,15 +68,16 @@ def record_deployment(spark: SparkSession, tables_dir: str, out: str | None = No
 
     Deployments apply in (requested_at, deployment_id) order, each overwriting
     both locations, so the last one decides them. Deployments of versions
-    without a done step go to ``<out>/_quarantine``; the updated version
-    state is written to ``<out>/versions`` and read back.
+    without a done step go to ``<out>/_quarantine``. The state of the deployed
+    versions is upserted into the table ``<out>/versions``: what earlier runs
+    have written of other versions stays.
     """
     target = out or output_dir(spark, "deployments")
     deployment_quarantine(spark, tables_dir).write.mode("overwrite").parquet(
         posixpath.join(target, "_quarantine"))
-    deployment_state(spark, tables_dir).write.mode("overwrite").parquet(
-        posixpath.join(target, "versions"))
-    return spark.read.parquet(posixpath.join(target, "versions"))
+    table = posixpath.join(target, "versions")
+    changelog.write_batch(deployment_state(spark, tables_dir), table, changelog.next_batch(table))
+    return changelog.current(spark, table, ["namespace", "version_id"])
 
 
 def deployment_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,14 +9,24 @@ from __future__ import annotations
 
 import posixpath
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxdata.sources.files import filesystem
+
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(posixpath.join(table, f"batch_id={batch_id}"))
 
 
+def next_batch(table: str) -> int:
+    """The number after the newest batch, for writers that are not streams."""
+    fs, base = filesystem(table)
+    found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    return 1 + max((int(f.base_name[9:]) for f in found if f.base_name.startswith("batch_id=")), default=-1)
+
+
 def current(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Rows of the newest batch per key."""
     log = spark.read.parquet(table)
