@@ -10,30 +10,21 @@ from boxdata.functions.common import basename
 from boxdata.operators.boxes import box_kind
 
 
-def with_image(images: DataFrame, blobs: DataFrame, key: str = "path") -> DataFrame:
-    """Join image rows to their file bytes and header; unreadable or missing files drop out.
+def with_image(images: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Join image rows to their file bytes and header by path.
 
-    Returns the image rows plus ``encoded``, ``format``, ``height`` and
-    ``width``. This is the last join of a record job: everything before it
-    works on narrow metadata rows.
+    Returns the image rows plus ``encoded``, ``format``, ``height``, ``width``
+    and ``reason``: null, or why there is no image (``missing``, ``empty`` or
+    ``unreadable``). This is the last join of a record job: everything before
+    it works on narrow metadata rows.
     """
     h = im.header(F.col("content"))
-    files = blobs.select(F.col("path").alias("_p"), F.col("content").alias("encoded"),
-                         h.alias("_h"))
-    return (images.join(files, images[key] == files["_p"])
-            .where(F.col("_h.problem").isNull())
+    files = blobs.select(F.col("path").alias("_p"), h.alias("_h"),
+                         F.when(h["problem"].isNull(), F.col("content")).alias("encoded"))
+    return (images.join(files, images["path"] == files["_p"], "left")
             .select(images["*"], "encoded", F.col("_h.format").alias("format"),
-                    F.col("_h.height").alias("height"), F.col("_h.width").alias("width")))
-
-
-def unreadable_images(images: DataFrame, blobs: DataFrame, key: str = "path") -> DataFrame:
-    """Image rows whose bytes are missing, empty or unreadable, with the reason (no bytes carried)."""
-    h = im.header(F.col("content"))
-    probs = blobs.select(F.col("path").alias("_p"), h["problem"].alias("_problem"),
-                         F.lit(True).alias("_found"))
-    j = images.join(probs, images[key] == probs["_p"], "left")
-    reason = F.when(F.col("_found").isNull(), F.lit("missing")).otherwise(F.col("_problem"))
-    return j.where(reason.isNotNull()).select(images["*"], reason.alias("reason"))
+                    F.col("_h.height").alias("height"), F.col("_h.width").alias("width"),
+                    F.when(F.col("_p").isNull(), "missing").otherwise(F.col("_h.problem")).alias("reason")))
 
 
 def feature_columns(path: Column, objects: Column) -> list[Column]:

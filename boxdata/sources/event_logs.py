@@ -16,7 +16,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from boxdata.functions import protobuf as pb
 from boxdata.session import ship_package
-from boxdata.sources.files import filesystem, list_files, read_bytes
+from boxdata.sources.files import filesystem, list_files
 from boxdata.sources.records import frame, unframe
 from boxdata.tables import SUMMARY
 
@@ -47,11 +47,13 @@ class _Reader(DataSourceReader):
             return
         run = posixpath.basename(posixpath.dirname(partition.path))
         name = posixpath.basename(partition.path)
-        for seq, payload in enumerate(unframe(read_bytes(partition.path), name)):
-            wall, step, values = pb.parse_event(payload)
-            summary = None if values is None else {"value": [
-                {"tag": t, "simple_value": v} for t, v in values]}
-            yield (run, name, seq, wall, step, summary)
+        fs, path = filesystem(partition.path)
+        with fs.open_input_stream(path) as log:
+            for seq, payload in enumerate(unframe(log, name)):
+                wall, step, values = pb.parse_event(payload)
+                summary = None if values is None else {"value": [
+                    {"tag": t, "simple_value": v} for t, v in values]}
+                yield (run, name, seq, wall, step, summary)
 
 
 class EventLogs(DataSource):

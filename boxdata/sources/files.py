@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import fnmatch
+import posixpath
 
 import pyarrow.fs as pafs
+from pyspark.sql import DataFrame
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
@@ -26,7 +28,19 @@ def list_files(root: str, pattern: str, recursive: bool = False) -> list[str]:
     return sorted(prefix + p for p in found)
 
 
-def read_bytes(path: str) -> bytes:
-    fs, p = filesystem(path)
-    with fs.open_input_stream(p) as f:
-        return f.read()
+def move_files(moves: DataFrame, source: str, target: str) -> None:
+    """Move files from the folder ``source`` to ``target`` in Spark tasks.
+
+    ``moves`` has their paths below both folders, as ``source`` and ``target``.
+    A move that an earlier attempt of the task has made is passed over.
+    """
+    def move(rows) -> None:
+        fs, old = filesystem(source)
+        new = filesystem(target)[1]
+        for row in rows:
+            at, to = posixpath.join(old, row["source"]), posixpath.join(new, row["target"])
+            if fs.get_file_info(at).type != pafs.FileType.NotFound:
+                fs.create_dir(posixpath.dirname(to), recursive=True)
+                fs.move(at, to)
+    spread = moves.sparkSession.sparkContext.defaultParallelism
+    moves.repartition(spread).foreachPartition(move)

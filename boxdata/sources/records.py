@@ -4,38 +4,44 @@ A record is a little-endian uint64 length, the masked CRC32C of those eight
 bytes, the payload, and the masked CRC32C of the payload. Payloads here are
 serialized ``Example`` messages with the twelve image features.
 
-Writing: every task writes one temporary file per split it holds, in a
-temporary folder unique to the write. ``commit`` (on the driver, after all
-tasks succeeded) renames the files reported by the successful task attempts
-to ``<split>-NNNNN-of-NNNNN.tfrecords`` and removes the temporary folder, so
-a retried task never leaves a duplicate shard. Reading: one input partition
-per shard; a checksum mismatch or a truncated record fails the read and names
-the file.
+Writing: every task writes its rows, sorted by split, into one file after
+another in a staging folder of this write, and starts a new file at a given
+size. Once all tasks have succeeded, the files of the successful attempts get
+their numbers, and Spark tasks move them to
+``<split>-NNNNN-of-NNNNN.tfrecords``; the listing of the shards comes last. A
+retried task thus never leaves a second copy. Reading: one input partition
+per shard, record by record; a checksum mismatch or a truncated record fails
+the read and names the file.
 """
 
 from __future__ import annotations
 
+import io
 import json
 import posixpath
 import struct
 import uuid
 from dataclasses import dataclass
 
-import pyarrow.fs as pafs
-from pyspark import TaskContext
-from pyspark.sql import SparkSession
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, InputPartition,
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
                                     WriterCommitMessage)
 
 from boxdata.functions import crc32c as crc
 from boxdata.functions import protobuf as pb
 from boxdata.session import ship_package
-from boxdata.sources.files import filesystem, list_files, read_bytes
+from boxdata.sources.files import filesystem, list_files, move_files
 
 FORMAT = "boxdata.records"
 SHARD_PATTERN = "*.tfrecords"
-MANIFEST = "shard-listing.json"  # written by the commit: split, file, n_records, n_objects per shard
+MANIFEST = "shard-listing.json"  # split, file, n_records, n_objects per shard
+MOVES = "moves.json"
+OUTCOMES = "_outcomes"
+SHARD_BYTES = 256 << 20
+ROWS_AT_ONCE = 64
 
 # Column name, feature key and kind of the twelve example features, in order.
 EXAMPLE_FEATURES = [
@@ -56,6 +62,7 @@ _SPARK_TYPES = {"int64": T.LongType(), "text": T.StringType(), "bytes": T.Binary
                 "floats": T.ArrayType(T.FloatType()), "texts": T.ArrayType(T.StringType()),
                 "int64s": T.ArrayType(T.LongType())}
 EXAMPLE_SCHEMA = T.StructType([T.StructField(c, _SPARK_TYPES[k]) for c, _, k in EXAMPLE_FEATURES])
+_OBJECT_COLUMNS = [c for c, _, k in EXAMPLE_FEATURES if k in ("floats", "texts", "int64s")]
 READ_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("pos", T.LongType()),
                             *EXAMPLE_SCHEMA.fields])
 
@@ -67,26 +74,30 @@ def frame(payload: bytes) -> bytes:
             + struct.pack("<I", crc.masked(crc.crc32c(payload))))
 
 
-def unframe(data: bytes, name: str):
-    """Yield the payloads of a record file, checking both checksums of every record."""
-    i, n = 0, len(data)
-    while i < n:
-        if i + 12 > n:
+def unframe(source, name: str, first_only: bool = False):
+    """Yield the payloads of a record file (bytes or an open file), checking both checksums.
+
+    With ``first_only``, the payloads after the first are skipped unread and given as None.
+    """
+    stream = io.BytesIO(source) if isinstance(source, bytes) else source
+    i = 0
+    while head := stream.read(12):
+        if len(head) < 12:
             raise ValueError(f"{name}: truncated record header at byte {i}")
-        head = data[i:i + 8]
-        (length,) = struct.unpack("<Q", head)
-        (hcrc,) = struct.unpack("<I", data[i + 8:i + 12])
-        if hcrc != crc.masked(crc.crc32c(head)):
+        length, checksum = struct.unpack("<QI", head)
+        if checksum != crc.masked(crc.crc32c(head[:8])):
             raise ValueError(f"{name}: length checksum mismatch at byte {i}")
-        end = i + 12 + length
-        if end + 4 > n:
+        skipped = first_only and i > 0
+        if skipped:
+            stream.seek(i + 12 + length)
+        payload = None if skipped else stream.read(length)
+        tail = stream.read(4)
+        if len(tail) < 4:
             raise ValueError(f"{name}: truncated record at byte {i}")
-        payload = data[i + 12:end]
-        (pcrc,) = struct.unpack("<I", data[end:end + 4])
-        if pcrc != crc.masked(crc.crc32c(payload)):
+        if not skipped and tail != struct.pack("<I", crc.masked(crc.crc32c(payload))):
             raise ValueError(f"{name}: payload checksum mismatch at byte {i}")
         yield payload
-        i = end + 4
+        i += length + 16
 
 
 def encode_example(row) -> bytes:
@@ -129,69 +140,75 @@ def decode_example(payload: bytes) -> tuple:
 
 
 @dataclass
-class _Shard(WriterCommitMessage):
-    files: list  # (split, temporary path, records, objects)
+class _Parts(WriterCommitMessage):
+    shards: list  # (split, file in the staging folder, records, objects)
+    outcomes: str | None
+
 
+class _Writer(DataSourceArrowWriter):
+    """Writes sorted rows to the staging folder ``path``, with a Parquet file of outcomes per task."""
 
-class _Writer(DataSourceWriter):
     def __init__(self, options):
-        self.path = options["path"].rstrip("/")
-        self.split_col = options.get("splitColumn", "split")
-        self.default_split = options.get("split", "data")
-        self.tmp = posixpath.join(self.path, f"_temporary-{uuid.uuid4().hex}")
+        self.path = options["path"]
+        self.split_col = options["splitColumn"]
+        self.shard_bytes = int(options["shardBytes"])
 
     def write(self, iterator):
-        fs, tmp = filesystem(self.tmp)
-        fs.create_dir(tmp, recursive=True)
-        streams, counts, objects = {}, {}, {}
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        attempt = f"{part:06d}-{uuid.uuid4().hex}"
+        fs, folder = filesystem(self.path)
+        fs.create_dir(folder, recursive=True)
+        shards, stream, outcomes = [], None, None
+        name = f"{uuid.uuid4().hex}.parquet"
         try:
-            for row in iterator:
-                fields = row.asDict() if hasattr(row, "asDict") else row
-                split = fields.get(self.split_col) or self.default_split
-                if split not in streams:
-                    name = posixpath.join(tmp, f"{attempt}.part")
-                    attempt = f"{part:06d}-{uuid.uuid4().hex}"
-                    streams[split] = (name, fs.open_output_stream(name))
-                    counts[split] = objects[split] = 0
-                streams[split][1].write(frame(encode_example(fields)))
-                counts[split] += 1
-                objects[split] += len(fields.get("label") or [])
+            for batch in iterator:
+                narrow = batch.select([c for c in batch.schema.names if c not in ("encoded", *_OBJECT_COLUMNS)])
+                narrow = narrow.append_column("n_objects", pc.list_value_length(batch["label"]))
+                if outcomes is None:
+                    outcomes = pq.ParquetWriter(posixpath.join(folder, name), narrow.schema, filesystem=fs)
+                outcomes.write_batch(narrow)
+                for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    for row in batch.slice(start, ROWS_AT_ONCE).to_pylist():
+                        if row["reason"] is not None:
+                            continue
+                        if stream is None or shards[-1][0] != row[self.split_col] or stream.tell() >= self.shard_bytes:
+                            if stream:
+                                stream.close()
+                            shards.append([row[self.split_col], uuid.uuid4().hex, 0, 0])
+                            stream = fs.open_output_stream(posixpath.join(folder, shards[-1][1]))
+                        stream.write(frame(encode_example(row)))
+                        shards[-1][2] += 1
+                        shards[-1][3] += len(row["label"])
         finally:
-            for _name, s in streams.values():
-                s.close()
-        prefix = self.tmp[: len(self.tmp) - len(tmp)] if self.tmp.endswith(tmp) else ""
-        return _Shard([(split, prefix + name, counts[split], objects[split])
-                       for split, (name, _s) in streams.items()])
+            for opened in (stream, outcomes):
+                if opened:
+                    opened.close()
+        return _Parts(shards, name if outcomes else None)
 
     def commit(self, messages):
-        fs, _ = filesystem(self.path)
-        per_split: dict[str, list] = {}
-        for m in messages:
-            if m is None:
-                continue
-            for split, name, n, k in m.files:
-                per_split.setdefault(split, []).append((name, n, k))
+        """Number the shards of each split, and list them and the moves that name them so."""
+        done = [m for m in messages if m is not None]
+        by_split: dict[str, list] = {}
+        for split, *rest in (shard for m in done for shard in m.shards):
+            by_split.setdefault(split, []).append(rest)
+        moves = [{"source": m.outcomes, "target": f"{OUTCOMES}/{m.outcomes}"} for m in done if m.outcomes]
         listing = []
-        for split, parts in sorted(per_split.items()):
-            parts.sort()
-            total = len(parts)
+        for split, parts in sorted(by_split.items()):
             for i, (name, n, k) in enumerate(parts):
-                shard = f"{split}-{i:05d}-of-{total:05d}.tfrecords"
-                parent = posixpath.dirname(posixpath.join(self.path, shard))
-                fs.create_dir(filesystem(parent)[1], recursive=True)
-                fs.move(filesystem(name)[1], filesystem(posixpath.join(self.path, shard))[1])
+                shard = f"{split}-{i:05d}-of-{len(parts):05d}.tfrecords"
+                moves.append({"source": name, "target": shard})
                 listing.append({"split": split, "file": shard, "n_records": n, "n_objects": k})
-        with fs.open_output_stream(filesystem(posixpath.join(self.path, MANIFEST))[1]) as out:
-            out.write("\n".join(json.dumps(x) for x in listing).encode())
-        fs.delete_dir(filesystem(self.tmp)[1])
+        fs, folder = filesystem(self.path)
+        fs.create_dir(folder, recursive=True)
+        for name, lines in ((MOVES, moves), (MANIFEST, listing)):
+            with fs.open_output_stream(posixpath.join(folder, name)) as out:
+                out.write("\n".join(map(json.dumps, lines)).encode())
 
     def abort(self, messages):
-        fs, tmp = filesystem(self.tmp)
-        if fs.get_file_info(tmp).type != pafs.FileType.NotFound:
-            fs.delete_dir(tmp)
+        fs, folder = filesystem(self.path)
+        fs.create_dir(folder, recursive=True)
+        fs.delete_dir(folder)
+
+
+_SKIPPED = (None,) * len(EXAMPLE_FEATURES)
 
 
 class _File(InputPartition):
@@ -204,6 +221,7 @@ class _Reader(DataSourceReader):
     def __init__(self, options):
         self.path = options["path"]
         self.pattern = options.get("pattern", SHARD_PATTERN)
+        self.records = options.get("records", "all")
 
     def partitions(self):
         return [_File(p) for p in list_files(self.path, self.pattern)]
@@ -212,12 +230,16 @@ class _Reader(DataSourceReader):
         if partition is None:
             return
         name = posixpath.basename(partition.path)
-        for pos, payload in enumerate(unframe(read_bytes(partition.path), name)):
-            yield (name, pos) + decode_example(payload)
+        fs, path = filesystem(partition.path)
+        with fs.open_input_file(path) as shard:
+            for pos, payload in enumerate(unframe(shard, name, self.records != "all")):
+                yield (name, pos) + (decode_example(payload) if payload is not None else _SKIPPED)
+                if self.records == "first":
+                    return
 
 
 class RecordShards(DataSource):
-    """``spark.read.format('boxdata.records').load(dir)`` and ``df.write.format(...).save(dir)``."""
+    """Shards read with ``spark.read.format('boxdata.records').load(dir)``; :func:`write_shards` writes them."""
 
     @classmethod
     def name(cls):
@@ -238,22 +260,44 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(RecordShards)
 
 
-def write_shards(examples, path: str, split_col: str = "split") -> None:
-    """Write example rows (twelve feature columns and ``split_col``) as shards under ``path``.
+def write_shards(examples: DataFrame, path: str, split_col: str = "split",
+                 shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write example rows as shards under ``path``, straight from the partitions they are in.
 
-    ``path`` should be a new folder; each Spark partition writes one shard
-    per split it holds.
+    Rows have the twelve feature columns, ``split_col`` (the start of the
+    shard's name, which may hold folders) and ``reason``: null, or why the row
+    is left out. A shard ends once it holds ``shard_bytes``. Returns one narrow
+    row per given row: all columns but the bytes and objects, and ``n_objects``.
+    A folder that holds shards already is refused.
+    """
+    spark = examples.sparkSession
+    register(spark)
+    if list_files(path, SHARD_PATTERN, recursive=True):
+        raise FileExistsError(f"{path} already holds record shards")
+    staging = posixpath.join(path, f"_temporary-{uuid.uuid4().hex}")
+    (examples.sortWithinPartitions(split_col).write.format(FORMAT).mode("append")
+     .option("splitColumn", split_col).option("shardBytes", shard_bytes).save(staging))
+    fs, folder = filesystem(staging)
+    root = posixpath.dirname(folder)
+    fs.create_dir(posixpath.join(root, OUTCOMES), recursive=True)
+    move_files(spark.read.schema("source string, target string").json(posixpath.join(staging, MOVES)),
+               staging, path)
+    fs.move(posixpath.join(folder, MANIFEST), posixpath.join(root, MANIFEST))
+    fs.delete_dir(folder)
+    narrow = [f for f in examples.schema if f.name not in ("encoded", *_OBJECT_COLUMNS)]
+    return spark.read.schema(T.StructType([*narrow, T.StructField("n_objects", T.IntegerType())])).parquet(
+        posixpath.join(path, OUTCOMES))
+
+
+def read_shards(spark: SparkSession, path: str, pattern: str = SHARD_PATTERN, records: str = "all") -> DataFrame:
+    """One row per record of the shards under ``path``: file, pos and the twelve features.
+
+    ``records`` is ``all``; ``outline``, which reads only the first record of
+    each shard and gives the others without features; or ``first``, which
+    gives only the first.
     """
-    register(examples.sparkSession)
-    cols = [c for c, _, _ in EXAMPLE_FEATURES] + [split_col]
-    (examples.select(*cols).write.format(FORMAT).mode("append")
-     .option("splitColumn", split_col).save(path))
-
-
-def read_shards(spark: SparkSession, path: str, pattern: str = SHARD_PATTERN):
-    """One row per record of the shards under ``path``: file, pos and the twelve features."""
     register(spark)
-    return spark.read.format(FORMAT).option("pattern", pattern).load(path)
+    return spark.read.format(FORMAT).option("pattern", pattern).option("records", records).load(path)
 
 
 def read_manifest(spark: SparkSession, path: str):
