@@ -101,5 +101,5 @@ def merge_into(spark, table: str, updates: DataFrame) -> None:
     gens = _generations(spark, table)
     current = read_current(spark, table) if gens else None
     nxt = (gens[-1] + 1) if gens else 0
-    merge_dictionary(current, updates).write.mode("overwrite").parquet(
+    merge_dictionary(current, updates).write.parquet(
         f"{table.rstrip('/')}/generation={nxt}")

@@ -73,10 +73,10 @@ def record_deployment(spark: SparkSession, tables_dir: str, out: str | None = No
     have written of other versions stays.
     """
     target = out or output_dir(spark, "deployments")
-    deployment_quarantine(spark, tables_dir).write.mode("overwrite").parquet(
-        posixpath.join(target, "_quarantine"))
     table = posixpath.join(target, "versions")
-    changelog.write_batch(deployment_state(spark, tables_dir), table, changelog.next_batch(table))
+    batch = changelog.next_batch(table)
+    changelog.write_batch(deployment_quarantine(spark, tables_dir), posixpath.join(target, "_quarantine"), batch)
+    changelog.write_batch(deployment_state(spark, tables_dir), table, batch)
     return changelog.current(spark, table, ["namespace", "version_id"])
 
 

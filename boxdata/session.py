@@ -63,12 +63,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one job's files."""
+    """A path for one job's files that does not exist yet, under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/boxdata-out/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/boxdata-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set = set()
@@ -99,6 +96,7 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     zpath = output_dir(spark, "pyfiles").rstrip("/") + "/boxdata.zip"
     fs, p = filesystem(zpath)
+    fs.create_dir(os.path.dirname(p), recursive=True)
     with fs.open_output_stream(p) as out:
         out.write(buf.getvalue())
     sc.addPyFile(zpath)
@@ -118,5 +116,5 @@ def materialize(df):
 def write_quarantine(rows, name: str, out: str | None = None) -> str:
     """Write records set aside by a job (with their reason) as Parquet; return the folder."""
     target = out or output_dir(rows.sparkSession, f"{name}-quarantine")
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.parquet(target)
     return target
