@@ -69,7 +69,7 @@ def merge_dictionary(current: DataFrame | None, updates: DataFrame) -> DataFrame
         "namespace", "version_id", "tag_id", "label_map_id", "name", "updated_at")
 
 
-def _generations(spark, table: str) -> list[int]:
+def _generations(spark, table: str, complete: bool = True) -> list[int]:
     from boxdata.sources.files import filesystem
     import pyarrow.fs as pafs
     fs, base = filesystem(table)
@@ -79,7 +79,7 @@ def _generations(spark, table: str) -> list[int]:
     for info in fs.get_file_info(pafs.FileSelector(base)):
         name = info.base_name
         if info.type == pafs.FileType.Directory and name.startswith("generation="):
-            if fs.get_file_info(f"{info.path}/_SUCCESS").type != pafs.FileType.NotFound:
+            if not complete or fs.get_file_info(f"{info.path}/_SUCCESS").type != pafs.FileType.NotFound:
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -98,8 +98,6 @@ def merge_into(spark, table: str, updates: DataFrame) -> None:
     A generation counts once its ``_SUCCESS`` marker exists, so a failed merge
     leaves the previous generation current.
     """
-    gens = _generations(spark, table)
-    current = read_current(spark, table) if gens else None
-    nxt = (gens[-1] + 1) if gens else 0
-    merge_dictionary(current, updates).write.parquet(
-        f"{table.rstrip('/')}/generation={nxt}")
+    current = read_current(spark, table) if _generations(spark, table) else None
+    number = max(_generations(spark, table, complete=False), default=-1) + 1
+    merge_dictionary(current, updates).write.parquet(f"{table.rstrip('/')}/generation={number}")

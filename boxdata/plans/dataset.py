@@ -178,20 +178,14 @@ SELECT namespace, version_id, count(DISTINCT tag_id) AS num_classes
 FROM version_tags GROUP BY namespace, version_id"""
 
 
-def merge_tag_dictionary(spark: SparkSession, tables_dir: str, table: str | None = None,
-                         batches: int = 3) -> DataFrame:
+def merge_tag_dictionary(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the tag exports into a dictionary table, one (version_id, tag_id) row each.
 
-    The exports are merged in ``batches`` slices (by a hash of the row) to show
-    the merge is order- and batch-independent; each merge writes a new table
-    generation and the newest generation is the current dictionary.
+    The merge writes a new generation of the table; the newest is the current dictionary.
     """
     from boxdata.session import output_dir
     target = table or output_dir(spark, "tag-dictionary")
-    rows = _tags(spark, tables_dir)
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-    for i in range(batches):
-        tags.merge_into(spark, target, rows.where(part == i))
+    tags.merge_into(spark, target, _tags(spark, tables_dir))
     return tags.read_current(spark, target)
 
 

@@ -1,10 +1,11 @@
 """Model-version status kept current from a stream of status updates.
 
-State per version is the set of its distinct updates (a workflow has a
-handful); every micro-batch that touches a version refolds them in
-``(ts, seq, update_id)`` order, so late updates land where they belong and a
-repeated delivery of an ``update_id`` changes nothing. The per-version fold
-is the same rule as :mod:`boxdata.operators.status`.
+Only the first delivery of an ``update_id`` counts, whatever version later ones
+name; files are expected to hold updates as they were received. State per
+version is the list of its updates (a workflow has a handful); every
+micro-batch that touches a version refolds them in ``(ts, seq, update_id)``
+order, so late updates land where they belong. The per-version fold is the
+same rule as :mod:`boxdata.operators.status`.
 """
 
 from __future__ import annotations
@@ -55,18 +56,14 @@ def fold(updates: list) -> tuple:
 
 
 def _fold_group(key, batches, state):
-    stored = json.loads(state.get[0]) if state.exists else {}
+    stored = json.loads(state.get[0]) if state.exists else []
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            uid = str(r.update_id)
-            received = pd.Timestamp(r.received_at).isoformat()
-            entry = [pd.Timestamp(r.ts).isoformat(sep=" "), int(r.seq), int(r.update_id), r.step,
-                     list(r.args) if r.args is not None else [], r.new_step, received]
-            if uid not in stored or received < stored[uid][6]:
-                stored[uid] = entry
+            stored.append([pd.Timestamp(r.ts).isoformat(sep=" "), int(r.seq), int(r.update_id), r.step,
+                           list(r.args) if r.args is not None else [], r.new_step])
     state.update((json.dumps(stored),))
     ups = [[pd.Timestamp(e[0]).strftime("%Y-%m-%dT%H:%M:%S"), e[1], e[2], e[3], e[4], e[5]]
-           for e in sorted(stored.values(), key=lambda e: (e[0], e[1], e[2]))]
+           for e in sorted(stored, key=lambda e: (e[0], e[1], e[2]))]
     status, data = fold(ups)
     rows = [{"namespace": key[0], "version_id": key[1], "step": s, "training_status": status,
              "payload": {k: v for k, v in p.items() if k not in ("startedAt", "endedAt")},
@@ -79,8 +76,8 @@ def _fold_group(key, batches, state):
 def status_updates_stream(updates: DataFrame) -> DataFrame:
     """Per micro-batch, the full current step rows of every version the batch touched."""
     ship_package(updates.sparkSession)
-    return updates.groupBy(*KEYS).applyInPandasWithState(
-        _fold_group, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return updates.dropDuplicates(["update_id"]).groupBy(*KEYS).applyInPandasWithState(
+        _fold_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def run(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
@@ -88,7 +85,7 @@ def run(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
     """Start (or resume) the stream into the version table; returns the query."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, table, batch_id)
-    writer = (status_updates_stream(source).writeStream.outputMode("update")
+    writer = (status_updates_stream(source).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     if available_now:
         writer = writer.trigger(availableNow=True)

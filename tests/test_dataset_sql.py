@@ -4,6 +4,8 @@ import pytest
 
 from boxdata.plans import dataset as ds
 
+from pyspark.sql import functions as F
+
 from .conftest import assert_same_rows, duckdb_query, normalized_rows, spark_rows
 
 CASES = [
@@ -48,3 +50,15 @@ def test_pack_manifest_matches_reference_after_parsing(spark, sf_mid):
     ref = duckdb_query(sf_mid, ds.PACK_MANIFEST_SQL)
     assert normalized_rows(_parse_lists(spark_rows(got, cols), cols)) == \
         normalized_rows(_parse_lists(ref.select(cols), cols))
+
+
+def test_tag_exports_merge_in_any_order(spark, sf_small, tmp_path):
+    """Exports that come in slices, the newest first, give the same dictionary as all at once."""
+    from boxdata import tables
+    from boxdata.operators import tags
+    rows = tables.load(spark, sf_small, "version_tags")
+    cut = rows.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
+    for part in (F.col("updated_at") > cut, F.col("updated_at") <= cut):
+        tags.merge_into(spark, str(tmp_path), rows.where(part))
+    want = ds.merge_tag_dictionary(spark, sf_small)
+    assert set(map(tuple, tags.read_current(spark, str(tmp_path)).collect())) == set(map(tuple, want.collect()))

@@ -144,3 +144,25 @@ def test_literal_fold_matches_python_fold(spark, sf_mid):
                    tuple(sorted(r.payload.items())), r.started_at, r.ended_at)
                   for r in st.step_rows(st.fold_versions(df)).collect()), key=repr)
     assert got == brute_version_status(rows)
+
+
+def test_stream_counts_an_update_once_across_versions(spark, tmp_path):
+    """Made-up updates: one id is delivered for two versions, in one file and across files."""
+    from boxdata.operators import status
+    from boxdata.streaming import status_stream
+    schema = ("update_id long, namespace string, version_id long, ts timestamp_ntz, seq long, step string, "
+              "new_step string, args array<string>, received_at timestamp")
+    at = [dt.datetime(2024, 1, 1, h) for h in range(6)]
+    files = [[(1, "ns", 1, at[0], 0, "a", "a", ["k", "v"], at[0]), (1, "ns", 2, at[1], 0, "a", "a", ["k", "late"], at[1]),
+              (2, "ns", 3, at[2], 0, "b", "b", [], at[2])],
+             [(2, "ns", 1, at[3], 1, "b", "b", [], at[3]), (3, "ns", 1, at[4], 2, "c", "c", None, at[4])]]
+    paths = {name: str(tmp_path / name) for name in ("source", "table", "checkpoint")}
+    for rows in files:  # the stream stops after the first file and goes on with the second
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(paths["source"])
+        source = spark.readStream.schema(schema).parquet(paths["source"])
+        status_stream.run(spark, source, paths["table"], paths["checkpoint"]).awaitTermination()
+    got = status_stream.current_table(spark, paths["table"]).select("version_id", "step", "training_status").collect()
+    want = status.fold_versions(spark.createDataFrame(files[0] + files[1], schema))
+    assert sorted(map(tuple, got)) == [(1, "a", "c"), (1, "c", "c"), (3, "b", "b")]
+    assert {(r.version_id, r.training_status) for r in got} == \
+        {(r.version_id, r.training_status) for r in want.select("version_id", "training_status").collect()}
