@@ -64,43 +64,49 @@ def _png_chunks(data: bytes):
         i += 12 + length
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    rows = raw.reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
+    """Undo the row filters of ``height`` rows of ``stride`` bytes, each after its filter's number."""
+    rows = raw[:height * (stride + 1)].reshape(height, stride + 1)
+    kinds = rows[:, 0]
+    if (kinds > 2).any():
+        return _unfilter_diagonals(rows[:, 1:].reshape(height, -1, bpp), kinds).reshape(height, stride)
+    out = np.zeros((height + 1, stride), dtype=np.uint8)
     for y in range(height):
-        kind, line = rows[y, 0], rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 2:
-            cur = line + prev
-        elif kind == 1:
-            padded = np.zeros(-(-stride // bpp) * bpp, dtype=np.int64)
-            padded[:stride] = line
-            cur = padded.reshape(-1, bpp).cumsum(0).ravel()[:stride]
-        else:
-            cur = line.copy()
-            p = prev.astype(np.int32)
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                c = p[x - bpp] if x >= bpp else 0
-                pred = (a + p[x]) // 2 if kind == 3 else _paeth(a, p[x], c)
-                cur[x] = (cur[x] + pred) & 0xFF
-        out[y] = (cur & 0xFF).astype(np.uint8)
-        prev = out[y]
-    return out
+        line = rows[y, 1:]
+        if kinds[y] == 1:
+            line = line.reshape(-1, bpp).cumsum(0, dtype=np.uint8).ravel()
+        out[y + 1] = line + out[y] if kinds[y] == 2 else line
+    return out[1:]
+
+
+def _unfilter_diagonals(pixels: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Undo any filters one diagonal at a time: a pixel needs only those left of it and above."""
+    height, width, bpp = pixels.shape
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)  # with a zero row above and column left
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left,
+                           np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) // 2, nearest])
+        out[y + 1, x + 1] = (pixels[y, x] + guess) & 0xFF
+    return out[1:, 1:].astype(np.uint8)
+
+
+# First column and row, and the steps to the next ones, of the seven passes of an interlaced PNG.
+INTERLACED = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+
+
+def _low_depth(packed: np.ndarray, width: int, depth: int) -> np.ndarray:
+    """Values of under eight bits, several in a byte, the first in the high bits."""
+    bits = np.unpackbits(packed, axis=1)[:, :width * depth].reshape(len(packed), width, depth)
+    return (bits << np.arange(depth - 1, -1, -1, dtype=np.uint8)).sum(2, dtype=np.uint8)
 
 
 def decode_png(data: bytes) -> np.ndarray:
-    """Decode a non-interlaced PNG to an (h, w, 3) uint8 RGB array."""
+    """Decode a PNG to an (h, w, 3) uint8 RGB array."""
     ihdr, idat, palette = None, [], None
     for kind, body in _png_chunks(data):
         if kind == b"IHDR":
@@ -110,39 +116,49 @@ def decode_png(data: bytes) -> np.ndarray:
         elif kind == b"PLTE":
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
     width, height, depth, ctype, _, _, interlace = ihdr
-    if interlace or depth not in (1, 2, 4, 8, 16):
+    if depth not in (1, 2, 4, 8, 16):
         raise ValueError("unsupported PNG layout")
     channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[ctype]
     bpp = max(1, channels * depth // 8)
-    stride = (width * channels * depth + 7) // 8
     raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
-    pix = _unfilter(raw[: height * (stride + 1)], height, stride, bpp)
-    if depth == 16:
-        pix = pix.reshape(height, width * channels, 2)[:, :, 0]
-    if depth < 8:  # several grey or palette values in a byte, the first in the high bits
-        bits = np.unpackbits(pix, axis=1)[:, :width * depth].reshape(height, width, depth)
-        pix = (bits << np.arange(depth - 1, -1, -1, dtype=np.uint8)).sum(2, dtype=np.uint8)
-        pix = pix if ctype == 3 else pix * np.uint8(255 // (2 ** depth - 1))
-    pix = pix.reshape(height, width, channels)
+    pix = np.zeros((height, width, channels), dtype=np.uint8)
+    for x0, y0, dx, dy in INTERLACED if interlace else [(0, 0, 1, 1)]:
+        w, h = -(-(width - x0) // dx), -(-(height - y0) // dy)
+        if w < 1 or h < 1:
+            continue
+        stride = (w * channels * depth + 7) // 8
+        part = _unfilter(raw, h, stride, bpp)
+        raw = raw[h * (stride + 1):]
+        if depth == 16:
+            part = part[:, ::2]
+        elif depth < 8:
+            part = _low_depth(part, w, depth)
+        pix[y0::dy, x0::dx] = part.reshape(h, w, channels)
     if ctype == 3:
         return palette[pix[:, :, 0]]
+    if depth < 8:
+        pix = pix * np.uint8(255 // (2 ** depth - 1))
     if channels in (1, 2):
         return np.repeat(pix[:, :, :1], 3, axis=2)
     return pix[:, :, :3]
 
 
 def decode_bmp(data: bytes) -> np.ndarray:
-    """Decode an uncompressed 24- or 32-bit BMP to an (h, w, 3) uint8 RGB array."""
-    offset = struct.unpack("<I", data[10:14])[0]
+    """Decode an uncompressed BMP of 24 or 32 bits, or with a palette, to an (h, w, 3) uint8 RGB array."""
+    offset, header = struct.unpack("<II", data[10:18])
     width, height = struct.unpack("<ii", data[18:26])
-    bits = struct.unpack("<H", data[28:30])[0]
-    if bits not in (24, 32):
-        raise ValueError("unsupported BMP depth")
-    bpp = bits // 8
-    stride = (width * bpp + 3) // 4 * 4
+    bits, compression = struct.unpack("<HI", data[28:34])
+    if bits not in (1, 4, 8, 24, 32) or compression not in (0, 3):
+        raise ValueError("unsupported BMP layout")
+    stride = (width * bits + 31) // 32 * 4
     h = abs(height)
     body = np.frombuffer(data[offset:offset + stride * h], dtype=np.uint8).reshape(h, stride)
-    pix = body[:, : width * bpp].reshape(h, width, bpp)[:, :, 2::-1]
+    if bits > 8:
+        pix = body[:, : width * bits // 8].reshape(h, width, bits // 8)[:, :, 2::-1]
+    else:
+        colours = (offset - 14 - header) // 4
+        palette = np.frombuffer(data[14 + header:14 + header + 4 * colours], dtype=np.uint8).reshape(-1, 4)
+        pix = palette[_low_depth(body, width, bits)][:, :, 2::-1]
     return pix[::-1] if height > 0 else pix
 
 
@@ -154,13 +170,12 @@ def decode(data: bytes) -> np.ndarray:
     raise ValueError("not a PNG or BMP image")
 
 
-def decode_problem(data: bytes) -> str | None:
-    """Why an image cannot be decoded, or null."""
+def try_decode(data: bytes) -> tuple[np.ndarray | None, str | None]:
+    """The decoded image, or why it cannot be decoded."""
     try:
-        decode(data)
+        return decode(data), None
     except (ValueError, TypeError, IndexError, KeyError, zlib.error, struct.error) as error:
-        return f"undecodable: {error}"
-    return None
+        return None, f"undecodable: {error}"
 
 
 def _axis(out_size: int, in_size: int):
@@ -182,7 +197,7 @@ def resize_bilinear(img: np.ndarray, height: int, width: int) -> np.ndarray:
     return top + (bot - top) * fy[:, None, None]
 
 
-def serving_tensor(data: bytes, size: int = 224) -> np.ndarray:
-    """Decoded, resized image scaled by v / 127 - 1, flattened in row, column, channel order."""
-    resized = resize_bilinear(decode(data), size, size)
+def serving_tensor(img: np.ndarray, size: int = 224) -> np.ndarray:
+    """A decoded image resized and scaled by v / 127 - 1, flattened in row, column, channel order."""
+    resized = resize_bilinear(img, size, size)
     return (resized / np.float32(127.0) - np.float32(1.0)).astype(np.float32).ravel()

@@ -88,3 +88,37 @@ def test_linear_model_scores_tensors(spark):
     blobs = spark.createDataFrame([("a", bytearray(colour))], "path string, content binary")
     row = inference.score(images.serving_tensors(blobs), inference.channel_mean_model).head()
     assert row.predictions == pytest.approx([1, 0, -1], abs=1e-5)
+
+
+def filtered(pixels: np.ndarray, kinds: list[int]) -> np.ndarray:
+    """Rows of whole pixels with their filter byte, each byte filtered by itself."""
+    h, w, bpp = pixels.shape
+    at = lambda y, x, c: int(pixels[y, x, c]) if y >= 0 and x >= 0 else 0
+    out = np.zeros((h, 1 + w * bpp), np.uint8)
+    for y, x, c in np.ndindex(h, w, bpp):
+        a, b, d = at(y, x - 1, c), at(y - 1, x, c), at(y - 1, x - 1, c)
+        near = min((a, b, d), key=lambda v: abs(a + b - d - v))
+        out[y, 0] = kinds[y % len(kinds)]
+        out[y, 1 + x * bpp + c] = (at(y, x, c) - [0, a, b, (a + b) // 2, near][out[y, 0]]) % 256
+    return out
+
+
+@pytest.mark.parametrize("kinds", [[0, 1, 2], [4], [3, 4, 1, 0, 2, 4, 3]])
+def test_filtered_and_interlaced_png(kinds):
+    pixels = np.random.default_rng(3).integers(0, 256, (11, 9, 3)).astype(np.uint8)
+    assert (codec.decode(png(filtered(pixels, kinds), 9, 8, 2)) == pixels).all()
+    passes = [filtered(pixels[y::dy, x::dx], kinds) for x, y, dx, dy in codec.INTERLACED]
+    head = struct.pack(">IIBBBBB", 9, 11, 8, 2, 0, 0, 1)
+    body = zlib.compress(b"".join(p.tobytes() for p in passes))
+    data = b"\x89PNG\r\n\x1a\n" + b"".join(struct.pack(">I", len(b)) + k + b + bytes(4)
+                                          for k, b in ((b"IHDR", head), (b"IDAT", body), (b"IEND", b"")))
+    assert (codec.decode(data) == pixels).all()
+
+
+def test_palette_bmp():
+    palette = bytes([0, 0, 255, 0, 0, 255, 0, 0])  # red and green, as blue, green, red and a filler
+    head = struct.pack("<IiiHHIIiiII", 40, 3, 2, 1, 1, 0, 8, 0, 0, 2, 0)
+    rows = bytes([0b01000000, 0, 0, 0, 0b10100000, 0, 0, 0])  # the lower row first
+    data = b"BM" + struct.pack("<IHHI", 70, 0, 0, 62) + head + palette + rows
+    red, green = [255, 0, 0], [0, 255, 0]
+    assert codec.decode(data).tolist() == [[green, red, green], [red, green, red]]
