@@ -9,13 +9,12 @@ replaces its files' boxes, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxdata.operators import annotations as ann
 from boxdata.operators import manifest
+from boxdata.streaming import changelog
 
 KEY = ["version_id", "url"]
 
@@ -32,25 +31,26 @@ def run(spark: SparkSession, source: DataFrame, version_tags: DataFrame, table:
     """Start (or resume) the ingest stream; returns the query."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         copies = _copies(batch, version_tags)
-        copies.drop("all_boxes").write.mode("overwrite").parquet(
-            posixpath.join(table, f"batch_id={batch_id}"))
+        changelog.write_batch(copies.drop("all_boxes"), table, batch_id, _newest_copies)
         empty = copies.select("version_id", "url", F.posexplode("all_boxes").alias("pos", "b")).where(
             F.col("b.n_points") == 0)
-        empty.select("version_id", "url", "pos", F.lit("empty_polygon").alias("reason")).write.mode(
-            "overwrite").parquet(posixpath.join(table + "_quarantine", f"batch_id={batch_id}"))
+        changelog.write_batch(empty.select("version_id", "url", "pos", F.lit("empty_polygon").alias("reason")),
+                              table + "_quarantine", batch_id)
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _newest_copies(log: DataFrame) -> DataFrame:
+    order = F.struct("fetched_at", "request_id")
+    return (log.withColumn("_k", F.max(order).over(Window.partitionBy(*KEY))).where(order == F.col("_k"))
+            .drop("_k").dropDuplicates(KEY))
+
+
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per annotation with a non-empty polygon of every file's newest copy."""
-    log = spark.read.parquet(table)
-    w = Window.partitionBy(*KEY)
-    order = F.struct("fetched_at", "request_id")
-    newest = (log.withColumn("_k", F.max(order).over(w)).where(order == F.col("_k"))
-              .dropDuplicates(KEY))
+    newest = _newest_copies(changelog.history(spark, table))
     rows = newest.select("version_id", "url", F.explode("boxes").alias("b"))
     return rows.select("version_id", "url", F.col("b.tag_pos").cast("int").alias("tag_pos"),
                        F.col("b.ann_pos").cast("int").alias("ann_pos"),

@@ -64,7 +64,7 @@ def run(spark: SparkSession, source: DataFrame, checkpoints: DataFrame, table: s
         gone = best.where(F.col("best_step").isNull()).select(
             "run", "best_step", F.col("best_value").alias("best_map"),
             F.lit(None).cast("string").alias("ckpt_path"))
-        changelog.write_batch(usable.unionByName(gone), table, batch_id)
+        changelog.write_batch(usable.unionByName(gone), table, batch_id, changelog.last_written(["run"]))
     writer = (best_steps_stream(source).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     if available_now:

@@ -84,7 +84,7 @@ def run(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
         available_now: bool = True):
     """Start (or resume) the stream into the version table; returns the query."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, table, batch_id)
+        changelog.write_batch(batch, table, batch_id, changelog.last_written(KEYS))
     writer = (status_updates_stream(source).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     if available_now:
