@@ -16,9 +16,9 @@ def components(edges: DataFrame) -> DataFrame:
     rounds even for long chains, and a row never grows beyond one edge, so a
     vertex with very many neighbours is no burden.
     """
+    edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     ids = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
-    now = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                      .distinct())
+    now = edges.where("a <> b")
     before = None
     while True:
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head()
