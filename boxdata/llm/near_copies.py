@@ -6,8 +6,11 @@ tokens of one may be missing in the other, so a prefix that is a little
 longer must hold common ones. Rare tokens are indexed one by one. In short
 documents, which frequent phrases can make up, frequent tokens are indexed in
 pairs, for which the prefix is extended by one. Documents that share an index
-entry form groups; inside a group every pair is verified by exact counts,
-tile by tile, and only a spanning set of links leaves a task.
+entry, directly or through others, form groups. Inside a small group every
+pair is verified by exact counts at once. In a large one each document is
+first held against one that it shares an entry with, which links most copies;
+after that only entries whose documents are not all linked yet are verified,
+tile by tile. Only a spanning set of links leaves a task.
 
 Equal sets are one set from the start, so copies cost nothing.
 """
@@ -177,15 +180,58 @@ def join_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("id").take(pa.array(rows, pa.int64()))],
                                              ["entry", "b"])
 
-    found = first.mapInArrow(index, "entry long, b long")
+    def indexed(sets: DataFrame) -> DataFrame:
+        return sets.mapInArrow(index, "entry long, b long")
+
+    found = indexed(first)
     least = found.groupBy("entry").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     groups = graph.components(found.join(least, "entry").where("a <> b").select("a", "b").distinct())
-    links = _verified(first, groups, percent)
-    roots = graph.components(links.union(copies))
+    large = groups.groupBy("root").count().where(F.col("count") > TILE).select("root")
+    links = _verified(first, groups.join(large, "root", "left_anti"), percent)
+    if not large.isEmpty():
+        several = materialize(first.join(groups.join(large, "root"), "id").drop("root"))
+        links = links.union(_linked_by_entry(several, indexed(several), percent))
+    roots = graph.components(links.union(copies.where("a <> b")))
     return (described.join(roots, described["doc_id"] == roots["id"], "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
 
+def _linked_by_entry(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Spanning links ``a, b`` between similar ``sets`` that share an index entry (``found``: ``entry, b``).
+
+    The work grows with the sets and with the entries that unlike sets share,
+    not with the square of what chains of shared entries lead to.
+    """
+    found = materialize(found.distinct())
+    least = found.groupBy("entry").agg(F.min("b").alias("a"))
+    nearest = found.join(least, "entry").where("a < b").groupBy("b").agg(F.min("a").alias("a"))
+    links = materialize(_similar(nearest, sets, percent))
+    roots = graph.components(links).select(F.col("id").alias("b"), "root")
+    member = F.xxhash64("b")
+    unlinked = (found.join(roots, "b", "left").withColumn("root", F.coalesce("root", "b")).groupBy("entry")
+                .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
+                     F.bit_xor(member).alias("members")).where("low < high")
+                .groupBy("n", "members", "low", "high").agg(F.min("entry").alias("entry")).select("entry"))
+    groups = found.join(unlinked, "entry").select(F.col("b").alias("id"), F.col("entry").alias("root"))
+    return links.union(_verified(sets, groups, percent))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets are similar."""
+    def verify(batches):
+        for batch in batches:
+            n, m, x, y = (batch.column(c).to_pylist() for c in ("n_a", "n_b", "tokens_a", "tokens_b"))
+            common = np.array([len(np.intersect1d(np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64), True))
+                               for p, q in zip(x, y, strict=True)], np.int64)
+            near = 100 * common >= percent * (np.array(n, np.int64) + np.array(m, np.int64) - common)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    for side in ("b", "a"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
+                                       F.col("tokens").alias(f"tokens_{side}")), side)
+    return pairs.mapInArrow(verify, "a long, b long")
+
+
 def _verified(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Spanning links ``a, b`` between similar sets of the same group.
 

@@ -54,7 +54,7 @@ def groups(rows, size, percent):
             return sets, root
 
 
-@pytest.mark.parametrize(("size", "percent", "tile"), [(3, 90, 1000), (5, 80, 1000), (3, 90, 4)])
+@pytest.mark.parametrize(("size", "percent", "tile"), [(3, 90, 1000), (5, 80, 1000), (3, 90, 4), (5, 80, 4)])
 def test_near_copies_equal_brute_force(odd_docs, odd_rows, monkeypatch, size, percent, tile):
     monkeypatch.setattr(near_copies, "TILE", tile)
     sets, root = groups(odd_rows, size, percent)
