@@ -6,11 +6,13 @@ tokens of one may be missing in the other, so a prefix that is a little
 longer must hold common ones. Rare tokens are indexed one by one. In short
 documents, which frequent phrases can make up, frequent tokens are indexed in
 pairs, for which the prefix is extended by one. Documents that share an index
-entry, directly or through others, form groups. Inside a small group every
-pair is verified by exact counts at once. In a large one each document is
-first held against one that it shares an entry with, which links most copies;
-after that only entries whose documents are not all linked yet are verified,
-tile by tile. Only a spanning set of links leaves a task.
+entry, directly or through others, form groups. Inside a group every pair is
+verified by exact counts, tile by tile. A large group that chance phrases hold
+together is taken apart instead: each document is held against one that it
+shares an entry with, and then the members of each entry that are not all
+linked yet against each other. The counts of a group's entries and members
+tell which way moves its documents less often; both find the same links. Only
+a spanning set of links leaves a task.
 
 Equal sets are one set from the start, so copies cost nothing.
 """
@@ -180,22 +182,28 @@ def join_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("id").take(pa.array(rows, pa.int64()))],
                                              ["entry", "b"])
 
-    def indexed(sets: DataFrame) -> DataFrame:
-        return sets.mapInArrow(index, "entry long, b long")
-
-    found = indexed(first)
+    found = first.mapInArrow(index, "entry long, b long")
     least = found.groupBy("entry").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    groups = graph.components(found.join(least, "entry").where("a <> b").select("a", "b").distinct())
-    large = groups.groupBy("root").count().where(F.col("count") > TILE).select("root")
-    links = _verified(first, groups.join(large, "root", "left_anti"), percent)
-    if not large.isEmpty():
-        several = materialize(first.join(groups.join(large, "root"), "id").drop("root"))
-        links = links.union(_linked_by_entry(several, indexed(several), percent))
+    shared = found.join(least, "entry")
+    groups = graph.components(shared.where("a <> b").select("a", "b").distinct())
+    loose = materialize(_loose(groups, shared))
+    links = _verified(first, groups.join(loose, "root", "left_anti"), percent)
+    if not loose.isEmpty():
+        members = groups.join(loose, "root").select(F.col("id").alias("b"))
+        links = links.union(_linked_by_entry(first, shared.join(members, "b").select("entry", "b"), percent))
     roots = graph.components(links.union(copies.where("a <> b")))
     return (described.join(roots, described["doc_id"] == roots["id"], "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
 
+def _loose(groups: DataFrame, shared: DataFrame) -> DataFrame:
+    """``root`` of each group whose sets move less often by index entry than by pairs of tiles."""
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > TILE)
+    members = groups.join(sizes, "root").select(F.col("id").alias("b"), "root", "members")
+    return (shared.join(members, "b").groupBy("root", "members").count()
+            .where(F.col("count") < F.col("members") * F.ceil(F.col("members") / F.lit(TILE))).select("root"))
+
+
 def _linked_by_entry(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Spanning links ``a, b`` between similar ``sets`` that share an index entry (``found``: ``entry, b``).
 

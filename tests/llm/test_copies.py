@@ -64,6 +64,25 @@ def test_near_copies_equal_brute_force(odd_docs, odd_rows, monkeypatch, size, pe
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in got if r.doc_id is not None)
 
 
+def test_groups_taken_apart_equal_brute_force(odd_docs, odd_rows, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE", 3)
+    monkeypatch.setattr(near_copies, "_loose", lambda found, shared: found.select("root").distinct())
+    _, root = groups(odd_rows, 3, 90)
+    got = near_copies.join_near_copies(odd_docs, 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == root
+
+
+def test_only_loosely_held_groups_are_taken_apart(spark, monkeypatch):
+    """A long chain of entries shared by two members each, and a group whose members share many entries."""
+    monkeypatch.setattr(near_copies, "TILE", 3)
+    chain = [(i, i + k) for i in range(30) for k in (0, 1)]
+    dense = [(1000 + e, 100 + i) for e in range(20) for i in range(6)]
+    members = [(b, 0) for b in range(31)] + [(100 + i, 100) for i in range(6)]
+    found = near_copies._loose(spark.createDataFrame(members, "id long, root long"),
+                               spark.createDataFrame(chain + dense, "entry long, b long"))
+    assert [r.root for r in found.collect()] == [0]
+
+
 def test_empty_tables(no_docs):
     assert passages.remove_repeated_passages(no_docs).collect() == []
     assert near_copies.join_near_copies(no_docs).collect() == []
