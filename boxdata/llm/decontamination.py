@@ -1,10 +1,10 @@
 """Finding benchmark items in documents by SimHash over item-sized windows.
 
-A window has as many words as the item it is held against. Its SimHash and
-the item's must lie within a Hamming radius; a multi-index over four 16-bit
-blocks finds every item within it, since one block then differs in at most a
-quarter of the bits. What it finds is verified by the exact weighted
-similarity of the word shingles.
+A window has as many words as the item it is held against; a shorter text is
+one window as a whole. Its SimHash and the item's must lie within a Hamming
+radius; a multi-index over four 16-bit blocks finds every item within it, since
+one block then differs in at most a quarter of the bits. What it finds is
+verified by the exact weighted similarity of the word shingles.
 
 Only windows that can reach the similarity at all get a SimHash: the item
 shingles in them must weigh enough. Items are indexed a bounded number at a
@@ -122,24 +122,23 @@ def matches(part: words.Slice, found: words.Words, items: Index, least: float) -
         a, b = np.searchsorted(w.row, [row, row + 1])
         here = np.isin(items.key_sizes[:, 1], key[hits])
         for size in np.unique(items.key_sizes[here, 0]):
-            if size > b - a:
-                break
+            long = min(size, b - a)
             own = items.key_sizes[here & (items.key_sizes[:, 0] == size), 1]
             weight = np.zeros(b - a + 1)
             at = hits[np.isin(key[hits], own)]
             weight[at - a + 1] = items.key_weights[key[at]]
             sums = np.cumsum(weight)
             lightest = items.weights[items.sizes == size].min()
-            at = np.flatnonzero(sums[size:] - sums[:-size] >= least * lightest - 1e-9)
+            at = np.flatnonzero(sums[long:] - sums[:-long] >= least * lightest - 1e-9)
             for k in range(0, len(at), 256):
-                window = w.hashes[a + at[k:k + 256, None] + np.arange(size)]
+                window = w.hashes[a + at[k:k + 256, None] + np.arange(long)]
                 hashes = simhash(window, weigh(window, items.keys, items.key_weights, 1.0))
                 for i, near in _within(hashes, items):
                     for item in near[items.sizes[near] == size]:
                         s = similarity(window[i], items.shingles[item], items.keys, items.key_weights)
                         if s >= least and s > best.get((row, item), (0,))[0]:
                             first = int(w.at[a + at[k + i]] - found.first[row])
-                            best[row, item] = s, first, int(size) + items.n - 1
+                            best[row, item] = s, first, int(long) + items.n - 1
     return [(part.begin + row, items.ids[item], *rest) for (row, item), rest in best.items()]
 
 

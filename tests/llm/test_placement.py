@@ -123,7 +123,8 @@ def test_benchmark_items(spark, odd_docs):
     bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
     for at_once in (1024, 2):
         got = {(r.doc_id, r.item_id): r for r in decontamination.find_items(docs, bench, at_once=at_once).collect()}
-        assert set(got) == {(1, 1), (2, 2), (3, 3), (8, 1)}
+        assert set(got) == {(1, 1), (2, 2), (3, 3), (7, 1), (8, 1)}
+        assert got[7, 1].similarity == pytest.approx(25 / 26) and got[7, 1].n_words == 29
         assert got[1, 1].similarity == 1 and got[1, 1].first_word == 50 and got[1, 1].n_words == 30
     assert decontamination.find_items(odd_docs, bench.limit(0)).collect() == []
     assert decontamination.find_items(odd_docs, bench).where("item_id > 3").collect() == []
