@@ -1,20 +1,20 @@
 """Finding benchmark items in documents by SimHash over item-sized windows.
 
 A window has as many words as the item it is held against; a shorter text is
-one window as a whole. Its SimHash and the item's must lie within a Hamming
-radius; a multi-index over four 16-bit blocks finds every item within it, since
-one block then differs in at most a quarter of the bits. What it finds is
-verified by the exact weighted similarity of the word shingles.
-
-Only windows that can reach the similarity at all get a SimHash: the item
-shingles in them must weigh enough. Items are indexed a bounded number at a
-time, and every document is held against each such index.
+one window as a whole. Only windows that can reach the similarity at all get a
+SimHash: the item's shingles in them must weigh enough. It and the item's must
+lie within a Hamming radius, and what is left is verified by the exact weighted
+similarity of the word shingles.
+
+A shingle of an item weighs one over the number of different item texts that
+have it, so phrases that many items share count little. What a window holds
+besides weighs as much as the item's own shingles on average. The verdict thus
+depends on all items together, not on which of them are searched for at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -24,27 +24,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxdata.llm import words
-from boxdata.session import ship_package
+from boxdata.session import materialize, ship_package
 
 SHINGLE = 5
 RADIUS = 19
 ITEMS = 1024
-_NEAR = np.array([sum(1 << b for b in c) for k in range(RADIUS // 4 + 1) for c in combinations(range(16), k)],
-                 np.uint16)
+
+
+class Item(NamedTuple):
+    """An item's shingles, sorted and with repeats, and the weight of each different one."""
+    id: object
+    shingles: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+    total: float  # weight of all shingles
+    hash: np.uint64
 
 
 class Index(NamedTuple):
-    """Items of one shingle length ``n``: their shingles, sizes, weights and Hamming blocks."""
+    """Items of one shingle length ``n``, and for each of their shingles the items that have it."""
     n: int
-    ids: list
-    shingles: list[np.ndarray]  # of each item, sorted, repeats included
-    sizes: np.ndarray
-    weights: np.ndarray
+    items: list[Item]
+    totals: np.ndarray
     keys: np.ndarray  # every item shingle once, sorted
-    key_weights: np.ndarray
-    key_sizes: np.ndarray  # rows (size, key number) for each size of item that has the key
-    hashes: np.ndarray
-    near: list[tuple[np.ndarray, np.ndarray]]  # for each block: where a value's items begin, and the items
+    first: np.ndarray  # where a shingle's items begin; one more than there are keys
+    members: np.ndarray
+    shares: np.ndarray  # what the shingle weighs in that item, repeats included
 
 
 def weigh(shingles: np.ndarray, keys: np.ndarray, weights: np.ndarray, otherwise: float) -> np.ndarray:
@@ -60,86 +65,96 @@ def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.packbits(ones * 2 > weights.sum(1, keepdims=True), axis=1).view(np.uint64)[:, 0]
 
 
-def index(items: pa.Table) -> list[Index]:
-    """Indexes of items (``item_id``, ``text``); one with fewer than five words is a single shingle.
-
-    A shingle weighs one over the number of items that have it, so phrases
-    that many items share count little.
-    """
-    by_n: dict[int, list] = {}
-    for part in words.slices(pc.utf8_lower(items["text"])):
+def item_shingles(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Row, shingle length and sorted shingles of each text; one with fewer than five words is a single shingle."""
+    for part in words.slices(pc.utf8_lower(texts)):
         found = words.words(part, words.PLAIN)
         for row in range(part.rows):
             h = found.hashes[found.first[row]:found.first[row + 1]]
             if len(h):
                 n = min(SHINGLE, len(h))
-                by_n.setdefault(n, []).append((items["item_id"][part.begin + row].as_py(), np.sort(words.windows(h, n))))
+                yield part.begin + row, n, np.sort(words.windows(h, n))
+
+
+def shared_shingles(items: DataFrame) -> DataFrame:
+    """``lot, shingle, texts``: in how many different texts a shingle is, if several, for each lot that has it.
+
+    ``items`` has ``lot`` and ``text``. Texts with the same shingles count once.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, found in item_shingles(batch.column("text")):
+                keys = np.unique(found)
+                text = words.mix(found).sum(dtype=np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("lot").take(pa.array(np.full(len(keys), row))), pa.array(keys.view(np.int64)),
+                     pa.array(np.full(len(keys), text).view(np.int64))], ["lot", "shingle", "text"])
+
+    return (items.select("lot", "text").mapInArrow(run, "lot long, shingle long, text long").groupBy("shingle")
+            .agg(F.collect_set("lot").alias("lots"), F.count_distinct("text").alias("texts")).where("texts > 1")
+            .select(F.explode("lots").alias("lot"), "shingle", "texts"))
+
+
+def index(items: pa.Table, shared: pa.Table) -> list[Index]:
+    """Indexes of items (``item_id``, ``text``); ``shared`` has ``texts`` of each ``shingle`` that several texts have."""
+    common = shared["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    common, rarity = np.append(common[order], np.uint64(2**64 - 1)), np.append(1 / shared["texts"].to_numpy()[order], 1.0)
+    by_n: dict[int, list[Item]] = {}
+    for row, n, found in item_shingles(items["text"]):
+        keys = np.unique(found)
+        each = weigh(found, common, rarity, 1.0)
+        by_n.setdefault(n, []).append(Item(items["item_id"][row].as_py(), found, keys, weigh(keys, common, rarity, 1.0),
+                                           float(each.sum()), simhash(found[None], each[None])[0]))
     made = []
-    for n, found in sorted(by_n.items()):
-        ids, sets = [i for i, _ in found], [s for _, s in found]
-        keys, counts = np.unique(np.concatenate([np.unique(s) for s in sets]), return_counts=True)
-        each = [weigh(s, keys, 1 / counts, 1.0) for s in sets]
-        hashes = np.concatenate([simhash(s[None], w[None]) for s, w in zip(sets, each, strict=True)])
-        near = []
-        for block in range(4):
-            value = (hashes >> np.uint64(16 * block)).astype(np.uint16)
-            spread = (value[:, None] ^ _NEAR).ravel()
-            order = np.argsort(spread, kind="stable")
-            near.append((np.searchsorted(spread[order], np.arange(65537)),
-                         np.repeat(np.arange(len(ids), dtype=np.int16), len(_NEAR))[order]))
-        sizes = np.array([len(s) for s in sets])
-        key_sizes = np.unique(np.column_stack((np.repeat(sizes, sizes), np.searchsorted(keys, np.concatenate(sets)))), axis=0)
-        made.append(Index(n, ids, sets, sizes, np.array([w.sum() for w in each]), keys, 1 / counts, key_sizes,
-                          hashes, near))
+    for n, those in sorted(by_n.items()):
+        every = np.concatenate([i.shingles for i in those])
+        owner = np.repeat(np.arange(len(those)), [len(i.shingles) for i in those])
+        order = np.argsort(every, kind="stable")
+        keys, first = np.unique(every[order], return_index=True)
+        made.append(Index(n, those, np.array([i.total for i in those]), keys, np.append(first, len(every)), owner[order],
+                          weigh(every[order], common, rarity, 1.0)))
     return made
 
 
-def similarity(a: np.ndarray, b: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two bags of shingles."""
+def similarity(a: np.ndarray, item: Item) -> float:
+    """Weighted Jaccard similarity of a bag of shingles and an item's."""
+    b = item.shingles
     every, place = np.unique(np.concatenate((a, b)), return_inverse=True)
     left, right = (np.bincount(p, minlength=len(every)) for p in (place[:len(a)], place[len(a):]))
-    w = weigh(every, keys, weights, 1.0)
+    w = weigh(every, item.keys, item.weights, item.total / len(b))
     return float((w * np.minimum(left, right)).sum() / (w * np.maximum(left, right)).sum())
 
 
-def _within(hashes: np.ndarray, items: Index) -> Iterator[tuple[int, np.ndarray]]:
-    """For each window hash the items within the radius."""
-    for i, h in enumerate(hashes):
-        found = [members[start[v]:start[v + 1]] for (start, members), v in
-                 zip(items.near, ((int(h) >> 16 * b) & 65535 for b in range(4)), strict=True)]
-        found = np.unique(np.concatenate(found))
-        yield i, found[np.bitwise_count(items.hashes[found] ^ h) <= RADIUS]
-
-
 def matches(part: words.Slice, found: words.Words, items: Index, least: float) -> list[tuple]:
     """Best ``(row, item_id, similarity, first_word, n_words)`` of each text of a slice and item."""
     w = words.shingles(found, items.n, whole_if_short=False)
     key = np.minimum(np.searchsorted(items.keys, w.hashes), len(items.keys) - 1)
     hit = np.flatnonzero(items.keys[key] == w.hashes)
-    best: dict[tuple, tuple] = {}
+    made = []
     for hits in np.split(hit, np.flatnonzero(np.diff(w.row[hit])) + 1) if len(hit) else ():
         row = int(w.row[hits[0]])
         a, b = np.searchsorted(w.row, [row, row + 1])
-        here = np.isin(items.key_sizes[:, 1], key[hits])
-        for size in np.unique(items.key_sizes[here, 0]):
-            long = min(size, b - a)
-            own = items.key_sizes[here & (items.key_sizes[:, 0] == size), 1]
+        here = np.unique(key[hits])
+        entries = np.concatenate([np.arange(items.first[k], items.first[k + 1]) for k in here])
+        held = np.bincount(items.members[entries], items.shares[entries], len(items.items))
+        for number in np.flatnonzero(held >= least * items.totals - 1e-9):
+            item = items.items[number]
+            size, mean = min(len(item.shingles), b - a), item.total / len(item.shingles)
             weight = np.zeros(b - a + 1)
-            at = hits[np.isin(key[hits], own)]
-            weight[at - a + 1] = items.key_weights[key[at]]
-            sums = np.cumsum(weight)
-            lightest = items.weights[items.sizes == size].min()
-            at = np.flatnonzero(sums[long:] - sums[:-long] >= least * lightest - 1e-9)
+            weight[hits - a + 1] = weigh(w.hashes[hits], item.keys, item.weights, 0.0)
+            sums, best = np.cumsum(weight), None
+            at = np.flatnonzero(sums[size:] - sums[:-size] >= least * item.total - 1e-9)
             for k in range(0, len(at), 256):
-                window = w.hashes[a + at[k:k + 256, None] + np.arange(long)]
-                hashes = simhash(window, weigh(window, items.keys, items.key_weights, 1.0))
-                for i, near in _within(hashes, items):
-                    for item in near[items.sizes[near] == size]:
-                        s = similarity(window[i], items.shingles[item], items.keys, items.key_weights)
-                        if s >= least and s > best.get((row, item), (0,))[0]:
-                            first = int(w.at[a + at[k + i]] - found.first[row])
-                            best[row, item] = s, first, int(long) + items.n - 1
-    return [(part.begin + row, items.ids[item], *rest) for (row, item), rest in best.items()]
+                window = w.hashes[a + at[k:k + 256, None] + np.arange(size)]
+                hashes = simhash(window, weigh(window, item.keys, item.weights, mean))
+                for i in np.flatnonzero(np.bitwise_count(hashes ^ item.hash) <= RADIUS):
+                    s = similarity(window[i], item)
+                    if s >= least and (best is None or s > best[0]):
+                        best = s, int(w.at[a + at[k + i]] - found.first[row]), int(size) + items.n - 1
+            if best:
+                made.append((part.begin + row, item.id, *best))
+    return made
 
 
 def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, at_once: int = ITEMS) -> DataFrame:
@@ -156,11 +171,13 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, at_once: i
     kinds = dict(docs.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long, n_words int"
     lots = max(1, -(-items.count() // at_once))
-    lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(lots))
+    dealt = items.where("text is not null").select(
+        "item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)).cast("long").alias("lot"))
+    shared = materialize(shared_shingles(dealt))
     result = None
     for number in range(lots):
         sent = docs.sparkSession.sparkContext.broadcast(
-            index(items.select("item_id", "text").where(lot == number).where("text is not null").toArrow()))
+            index(*(table.where(F.col("lot") == number).toArrow() for table in (dealt, shared))))
         part = docs.select("doc_id", "text").mapInArrow(_searcher(sent, least, items.schema["item_id"].dataType), schema)
         result = part if result is None else result.unionAll(part)
     return result

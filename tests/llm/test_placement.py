@@ -128,3 +128,16 @@ def test_benchmark_items(spark, odd_docs):
         assert got[1, 1].similarity == 1 and got[1, 1].first_word == 50 and got[1, 1].n_words == 30
     assert decontamination.find_items(odd_docs, bench.limit(0)).collect() == []
     assert decontamination.find_items(odd_docs, bench).where("item_id > 3").collect() == []
+
+
+def test_items_that_share_phrases(spark):
+    twice, phrase = invent(80, 59), invent(81, 50)
+    items = [(1, twice), (2, twice.upper()), (3, phrase + " " + invent(82, 9)), (4, phrase + " " + invent(83, 9))]
+    changed = [text.split() for _, text in (items[0], items[2])]
+    for text in changed:
+        text[25] = "changed"
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(changed)], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = [sorted(decontamination.find_items(docs, bench, at_once=n).collect()) for n in (1024, 1)]
+    assert got[0] == got[1] and [(r.doc_id, r.item_id) for r in got[0]] == [(0, 1), (0, 2), (1, 3)]
+    assert got[0][0].similarity == pytest.approx(50 / 60)
