@@ -67,7 +67,7 @@ def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def item_shingles(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Row, shingle length and sorted shingles of each text; one with fewer than five words is a single shingle."""
-    for part in words.slices(pc.utf8_lower(texts)):
+    for part in words.slices(words.plain_text(pc.utf8_lower(texts))):
         found = words.words(part, words.PLAIN)
         for row in range(part.rows):
             h = found.hashes[found.first[row]:found.first[row + 1]]
@@ -189,7 +189,7 @@ def _searcher(sent, least: float, item_type):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = pc.utf8_lower(batch.column("text")), []
+            texts, found = words.plain_text(pc.utf8_lower(batch.column("text"))), []
             for part in words.slices(texts):
                 of = words.words(part, words.PLAIN)
                 for items in sent.value:

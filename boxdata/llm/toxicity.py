@@ -29,7 +29,7 @@ class Weights(NamedTuple):
 
 def features(column: pa.Array):
     """Yield slices of texts with the row and hashed coordinate of each word, word pair and skip pair."""
-    for part in words.slices(column):
+    for part in words.slices(words.plain_text(column)):
         found = words.words(part, words.PLAIN)
         h, row = found.hashes, found.row
         keys, rows = [h], [row]

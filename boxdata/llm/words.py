@@ -19,6 +19,8 @@ _BYTES = np.arange(256)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _ALNUM = (_BYTES >= 128) | _UPPER | ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57))
+_UNSEEN = r"[\x{AD}\x{200C}\x{200D}\x{2060}\x{FEFF}]+"
+_NO_LETTER = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 _VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED = _VALUES[np.where(_UPPER, _BYTES + 32, _BYTES)]
 _BASE = 0x9E3779B97F4A7C15
@@ -35,7 +37,7 @@ class Rule(NamedTuple):
 SPACED = Rule(~_SPACE, _VALUES)
 #: The same with A-Z in lower case.
 SPACED_LOWER = Rule(~_SPACE, _FOLDED)
-#: Runs of letters and digits with A-Z in lower case; punctuation separates.
+#: Runs of letters and digits with A-Z in lower case; punctuation separates. For texts from :func:`plain_text`.
 PLAIN = Rule(_ALNUM, _FOLDED)
 
 
@@ -62,6 +64,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def plain_text(column: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """Texts whose only non-ASCII characters are letters, digits and their marks.
+
+    Others become spaces, as typographic quotes, dashes and no-break spaces;
+    soft hyphens and joiners, which stand inside words unseen, are left out.
+    """
+    return pc.replace_substring_regex(pc.replace_substring_regex(column, _UNSEEN, ""), _NO_LETTER, " ")
+
+
 def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[Slice]:
     """Consecutive rows of a text column, about ``size`` bytes at a time; null counts as empty."""
     begin = 0

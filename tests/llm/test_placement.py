@@ -141,3 +141,13 @@ def test_items_that_share_phrases(spark):
     got = [sorted(decontamination.find_items(docs, bench, at_once=n).collect()) for n in (1024, 1)]
     assert got[0] == got[1] and [(r.doc_id, r.item_id) for r in got[0]] == [(0, 1), (0, 2), (1, 3)]
     assert got[0][0].similarity == pytest.approx(50 / 60)
+
+
+def test_items_in_typographic_text(spark):
+    words = invent(84, 39).split()
+    words[10], words[20] = "'" + words[10] + "'", words[20] + " - it's"
+    item = " ".join(words)
+    page = item.replace(" '", " \u2018").replace("'", "\u2019").replace(" - ", "\u00a0\u2014 ").replace(words[30], words[30][:1] + "\u00ad" + words[30][1:])
+    docs = spark.createDataFrame([(1, page)], "doc_id long, text string")
+    got = decontamination.find_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [r.similarity for r in got] == [1]
