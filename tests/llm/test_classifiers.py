@@ -55,3 +55,17 @@ def test_pipeline(spark, odd_rows, tmp_path):
     ids = {r.doc_id for r in out.collect()}
     assert out.columns == [*docs.columns, "shard"]
     assert not ids & {*range(21, 34), 40, 41, 42, 60, 61, 62} and odd_rows[3][0] not in ids and ids & set(range(12))
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    text = {i: invent(900 + i, 60) for i in range(6)}
+    rows = [(1, text[0], "a"), (1, text[0], "b"), (2, text[1], "a"), (None, text[1], "a"), (3, text[1], "a"), (3, text[2], "a"),
+            (None, text[3], "a"), (None, text[3], "a"), (None, text[4], "a"), (4, text[4] + " " + text[5], "a"), (4, text[5], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = {rows[i] for i in (0, 2, 5, 6, 8, 9, 10)}
+    assert kept.count() == len(want) and {tuple(r) for r in kept.collect()} == want
+    spark.createDataFrame([(1, text[4])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.without_benchmark_items(spark, kept, str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == want - {rows[8], rows[9]}
