@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxdata.llm import (decontamination, fingerprints, language, lines, mixing, near_copies, passages,
-                         quality, scoring, sharding, toxicity)
+                         quality, scoring, sharding, token_files, toxicity, vectors, whitening)
+from boxdata.session import output_dir
 from boxdata.tables import load
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -73,3 +76,35 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingle sets are at least 90% alike."""
     return near_copies.join_near_copies(load(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight strongest components, at variance 1, with figures on the fit.
+
+    Entries are taken in steps of 1/1024 and kept positive by an offset, as
+    they are stored in whole numbers.
+    """
+    rows = vectors.whole_numbers(load(spark, tables_dir, "embeddings"), "embedding", 1024, 100000).select("vec_id", "x")
+    fitted = whitening.fit(rows, components=8)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    return (whitening.whiten(rows, fitted)
+            .select("vec_id", whitening.deviation(fitted).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, "place").alias("explained"),
+                    F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def token_positions(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in the written token files, how many they are, and their checksum.
+
+    ``tokenizer`` defaults to the word vocabulary in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = output_dir(spark, "tokens")
+    token_files.write(token_files.tokenize(load(spark, tables_dir, "documents"), tokenizer, end_id=2, by_word=True), path)
+    return token_files.read(spark, path).select(
+        "doc_id", "start", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
