@@ -6,14 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from boxdata.session import materialize, ship_package
 
 BLOCK_ROWS = 4096
-#: Above so many partial sums, tasks merge them before the driver adds up the rest.
-MERGED_FROM = 64
 
 
 def whole_numbers(rows: DataFrame, vector: str, scale: int, shift: int = 0) -> DataFrame:
@@ -49,34 +47,17 @@ class Blocks:
 
         ship_package(rows.sparkSession)
         self.table = materialize(rows.select("x").mapInArrow(pack, "width int, block binary"))
-        self.parts = self.table.rdd.getNumPartitions()
 
     def total(self, make: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
         """Sum of ``make(matrix)`` over all blocks; None without any.
 
-        Each task sends one partial sum. Many of them are merged in tasks
-        first, so what the driver adds up grows with the root of their number.
+        Each task sends one partial sum, and tasks merge those of many, so
+        what the driver adds up grows with the root of their number.
         """
-        def add(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[pa.RecordBatch]:
-            found = None
-            for batch in batches:
-                for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    part = read(*row)
-                    found = part if found is None else found + part
-            if found is not None:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([found.dtype.str]), pa.array([list(found.shape)], pa.list_(pa.int32())),
-                     pa.array([np.ascontiguousarray(found).tobytes()])], ["kind", "shape", "sum"])
-
-        def of_block(width: int, block: bytes) -> np.ndarray:
-            return make(np.frombuffer(block, np.int64).reshape(-1, width))
-
-        def of_sum(kind: str, shape: list[int], data: bytes) -> np.ndarray:
-            return np.frombuffer(data, kind).reshape(shape)
-
-        schema = "kind string, shape array<int>, sum binary"
-        sums = self.table.mapInArrow(lambda b: add(b, of_block), schema)
-        if self.parts > MERGED_FROM:
-            sums = sums.repartition(int(self.parts ** 0.5)).mapInArrow(lambda b: add(b, of_sum), schema)
-        parts = [of_sum(*row) for row in sums.collect()]
-        return sum(parts[1:], parts[0]) if parts else None
+        def both(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
+            return b if a is None else a if b is None else a + b
+
+        def add(so_far: np.ndarray | None, row: Row) -> np.ndarray:
+            return both(so_far, make(np.frombuffer(row.block, np.int64).reshape(-1, row.width)))
+
+        return self.table.rdd.treeAggregate(None, add, both)
