@@ -1,6 +1,6 @@
-"""Greedy one-to-one matching of one image-class group, in NumPy.
+"""Overlaps of boxes, greedy one-to-one matching and suppression within one image, in NumPy.
 
-Used inside an Arrow pass over rows that already hold a group's sorted
+Used inside Arrow passes over rows that already hold a group's sorted
 detections and its ground-truth boxes. The IoU uses the same arithmetic as
 :func:`boxdata.functions.geometry.iou`.
 """
@@ -22,25 +22,41 @@ def iou_matrix(d: np.ndarray, g: np.ndarray) -> np.ndarray:
         return np.where(union > 0, inter / np.where(union > 0, union, 1.0), 0.0)
 
 
-def greedy_match(ious: np.ndarray, levels: list[float]) -> np.ndarray:
+def greedy_match(ious: np.ndarray, levels: list[float], optional: np.ndarray | None = None) -> np.ndarray:
     """Matched column per (level, detection), -1 when unmatched.
 
-    Detections (rows) are visited in order; each takes the unused column with
-    the highest IoU at or above the level, the later column winning ties.
+    Detections (rows) are visited in order, at all levels in one step; each
+    takes the free column with the highest IoU at or above the level, the
+    later column winning ties. Columns marked ``optional`` are taken only
+    where no other fits.
     """
     n_det, n_gt = ious.shape
+    limits = np.array(levels)[:, None]
     out = np.full((len(levels), n_det), -1, dtype=np.int64)
-    if n_gt == 0:
+    if not n_det or not n_gt:
         return out
-    rev = ious[:, ::-1]
-    for li, level in enumerate(levels):
-        used = np.zeros(n_gt, dtype=bool)
-        used_rev = used[::-1]
-        for i in range(n_det):
-            row = np.where(used_rev, -1.0, rev[i])
-            k = int(np.argmax(row))
-            if row[k] >= level:
-                j = n_gt - 1 - k
-                used[j] = True
-                out[li, i] = j
+    free = np.ones((len(levels), n_gt), dtype=bool)
+    tiers = [None] if optional is None else [~optional, optional]
+    for i in np.flatnonzero(ious.max(1) >= limits.min()):
+        fits = free & (ious[i] >= limits)
+        for tier in tiers:
+            value = np.where(fits if tier is None else fits & tier, ious[i], -1.0)[:, ::-1]
+            last = value.argmax(1)
+            level = np.flatnonzero((value[np.arange(len(value)), last] >= 0) & (out[:, i] < 0))
+            column = n_gt - 1 - last[level]
+            out[level, i] = column
+            free[level, column] = False
     return out
+
+
+def suppression(ious: np.ndarray, limits: list[float]) -> np.ndarray:
+    """Whether each box is kept, per (limit, box).
+
+    ``ious`` compares boxes in visiting order with each other. A box is kept
+    unless it overlaps an earlier kept one by more than the limit.
+    """
+    over = np.array(limits)[:, None]
+    kept = np.ones((len(limits), len(ious)), dtype=bool)
+    for i in np.flatnonzero((np.tril(ious, -1) > over.min()).any(1)):
+        kept[:, i] = ~((ious[i, :i] > over) & kept[:, :i]).any(1)
+    return kept
