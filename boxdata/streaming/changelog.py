@@ -22,7 +22,7 @@ from boxdata.sources.files import filesystem
 SNAPSHOT_EVERY = 50
 
 
-def _newest(folder: str, kind: str, complete: bool = False) -> int:
+def newest_folder(folder: str, kind: str, complete: bool = False) -> int:
     """The highest number of the folders ``<kind>=<n>``, or -1."""
     fs, base = filesystem(folder)
     found = [f for f in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
@@ -35,12 +35,12 @@ def _newest(folder: str, kind: str, complete: bool = False) -> int:
 
 def next_batch(table: str) -> int:
     """The number after the newest batch, for writers that are not streams."""
-    return _newest(table, "batch_id") + 1
+    return newest_folder(table, "batch_id") + 1
 
 
 def history(spark: SparkSession, table: str) -> DataFrame:
     """Every row that may be current, with its ``batch_id``."""
-    upto = _newest(f"{table}_snapshots", "upto", complete=True)
+    upto = newest_folder(f"{table}_snapshots", "upto", complete=True)
     later = spark.read.parquet(table).where(F.col("batch_id") > upto)
     if upto < 0:
         return later
@@ -52,7 +52,7 @@ def write_batch(rows: DataFrame, table: str, batch_id: int,
     """Write a batch; ``newest`` picks the current rows of a history, for the snapshots."""
     rows.write.mode("overwrite").parquet(posixpath.join(table, f"batch_id={batch_id}"))
     if newest and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-        if _newest(f"{table}_snapshots", "upto", complete=True) < batch_id:
+        if newest_folder(f"{table}_snapshots", "upto", complete=True) < batch_id:
             newest(history(rows.sparkSession, table)).write.mode("overwrite").parquet(
                 posixpath.join(f"{table}_snapshots", f"upto={batch_id}"))
 

@@ -72,8 +72,8 @@ def test_low_depth_images_decode_and_broken_ones_are_named(spark):
 
 def test_deployments_are_upserted(spark, sf_small, tmp_path):
     """Two runs, each with half of the deployments, keep the versions of both."""
-    shutil.copytree(sf_small, tmp_path / "in", ignore=lambda d, names: [n for n in names if not n.startswith("status")]
-                    if d == sf_small else [])
+    os.mkdir(tmp_path / "in")
+    shutil.copyfile(os.path.join(sf_small, "status_updates.parquet"), tmp_path / "in/status_updates.parquet")
     every = spark.read.parquet(os.path.join(sf_small, "deployments.parquet"))
     for half in (0, 1):
         every.where(F.col("version_id") % 2 == half).write.mode("overwrite").parquet(str(tmp_path / "in/deployments.parquet"))
