@@ -37,8 +37,12 @@ def _signed(v: Column) -> Column:
     return F.when(v >= 2 ** 31, v - 2 ** 32).otherwise(v)
 
 
-def header(content: Column) -> Column:
-    """Struct ``(format, width, height, problem)``; ``problem`` is null, 'empty' or 'unreadable'."""
+def header(content: Column, jpeg: Column | None = None) -> Column:
+    """Struct ``(format, width, height, problem)``; ``problem`` is null, 'empty' or 'unreadable'.
+
+    PNG and BMP files are read here. ``jpeg`` is the ``(height, width)`` of
+    files that are JPEG, see :func:`boxdata.operators.images.jpeg_frame`.
+    """
     n = F.octet_length(content)
     is_png = (n >= 57) & (F.hex(F.substring(content, 1, 8)) == PNG_SIGNATURE_HEX) & \
         (F.hex(F.substring(content, 13, 4)) == "49484452") & \
@@ -47,6 +51,9 @@ def header(content: Column) -> Column:
     fmt = F.when(is_png, F.lit("PNG")).when(is_bmp, F.lit("BMP"))
     width = F.when(is_png, _be32(content, 17)).when(is_bmp, F.abs(_signed(_le32(content, 19))))
     height = F.when(is_png, _be32(content, 21)).when(is_bmp, F.abs(_signed(_le32(content, 23))))
+    if jpeg is not None:
+        fmt = F.coalesce(fmt, F.when(jpeg.isNotNull(), F.lit("JPEG")))
+        height, width = F.coalesce(height, jpeg["height"].cast("long")), F.coalesce(width, jpeg["width"].cast("long"))
     problem = (F.when(content.isNull(), F.lit("missing")).when(n == 0, F.lit("empty"))
                .when(fmt.isNull(), F.lit("unreadable")))
     return F.struct(fmt.alias("format"), width.alias("width"), height.alias("height"),

@@ -16,9 +16,11 @@ def with_image(images: DataFrame, blobs: DataFrame) -> DataFrame:
     Returns the image rows plus ``encoded``, ``format``, ``height``, ``width``
     and ``reason``: null, or why there is no image (``missing``, ``empty`` or
     ``unreadable``). This is the last join of a record job: everything before
-    it works on narrow metadata rows.
+    it works on narrow metadata rows. Headers that ``blobs`` already has
+    (:func:`boxdata.operators.images.with_headers`) are taken as they are.
     """
-    h = im.header(F.col("content"))
+    known = ("format", "height", "width", "problem")
+    h = F.struct(*known) if set(known) <= set(blobs.columns) else im.header(F.col("content"))
     files = blobs.select(F.col("path").alias("_p"), h.alias("_h"),
                          F.when(h["problem"].isNull(), F.col("content")).alias("encoded"))
     return (images.join(files, images["path"] == files["_p"], "left")

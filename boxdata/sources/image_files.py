@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxdata.functions.common import basename
-from boxdata.functions.images import header
+from boxdata.operators.images import with_headers
 from boxdata.session import ship_package
 from boxdata.sources.files import filesystem
 
@@ -67,9 +67,10 @@ def fetch(paths: DataFrame, root: str, out: str, scheme: str = "objstore://") ->
     unreadable), both read from that table. Null paths name nothing.
     """
     found = open_files(paths.where("path is not null").select("path").distinct(), root, scheme)
-    found.withColumn("h", header(F.col("content"))).select(
-        "path", basename(F.col("path")).alias("filename"), "h.format", F.col("h.height").cast("long").alias("height"),
-        F.col("h.width").cast("long").alias("width"), F.length("content").cast("long").alias("length"), "content",
-        F.col("h.problem").alias("reason")).write.parquet(out)
+    with_headers(found).select(
+        "path", basename(F.col("path")).alias("filename"), "format", F.col("height").cast("long").alias("height"),
+        F.col("width").cast("long").alias("width"), F.length("content").cast("long").alias("length"), "content",
+        "problem").write.parquet(out)
     table = paths.sparkSession.read.parquet(out)
-    return table.where("reason is null").drop("reason"), table.where("reason is not null").select("path", "reason")
+    return table.where("problem is null").drop("problem"), table.where("problem is not null").select(
+        "path", F.col("problem").alias("reason"))
