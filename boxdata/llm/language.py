@@ -8,7 +8,6 @@ bounded labelled sample; whole texts are scored in batches of windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,12 +23,13 @@ WIDTHS = (2, 4)
 FILTERS = 16
 BATCH = 64
 UNDETERMINED = "und"
+#: Windows that one text gives the training sample, from all over it.
+MOST_WINDOWS = 8
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _ASCII_LETTER = np.zeros(256, bool)
 _ASCII_LETTER[97:123] = True
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Network(NamedTuple):
@@ -125,42 +125,54 @@ def probabilities(windows: np.ndarray, net: Network, pairs: list[np.ndarray]) ->
 
 
 def predict(column: pa.Array, net: Network, pairs: list[np.ndarray]) -> dict[str, np.ndarray]:
-    """Language and score of each whole text: the mean over its windows."""
-    names, scores = np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
+    """Language and score of each whole text, the mean over its windows, and the ``clearest`` window's probability.
+
+    A text without letters is undetermined and has no clear window. If the
+    network knows no language, every other text counts as clear.
+    """
+    names, scores, clearest = np.full(len(column), UNDETERMINED, object), np.zeros(len(column)), np.zeros(len(column))
     for part in words.slices(column):
         windows, row = cut(part)
-        if not len(windows) or not net.languages:
-            continue
-        p = probabilities(windows, net, pairs).astype(float)
-        share = np.column_stack([np.bincount(row, p[:, k], part.rows) for k in range(p.shape[1])])
-        share /= np.maximum(np.bincount(row, minlength=part.rows), 1)[:, None]
         lettered = np.zeros(part.rows, bool)
         lettered[row[_ASCII_LETTER[windows].any(1)]] = True
         for i in np.flatnonzero(~lettered & (np.diff(part.offsets) > 0)):
-            lettered[i] = bool(_LETTER.search(column[part.begin + int(i)].as_py()))
+            lettered[i] = any(map(str.isalpha, column[part.begin + int(i)].as_py()))
         at = part.begin + np.flatnonzero(lettered)
+        clearest[at] = 1
+        if not len(at) or not net.languages:
+            continue
+        p = probabilities(windows, net, pairs).astype(float)
+        first = np.searchsorted(row, np.flatnonzero(lettered))
+        clearest[at] = np.maximum.reduceat(np.where(lettered[row], p.max(1), 0), first)
+        share = np.column_stack([np.bincount(row, p[:, k], part.rows) for k in range(p.shape[1])])
+        share /= np.maximum(np.bincount(row, minlength=part.rows), 1)[:, None]
         names[at] = np.array(net.languages, object)[share[lettered].argmax(1)]
         scores[at] = np.clip(share[lettered].max(1), 0, 1)
-    return {"lang_pred": names, "score": scores}
+    return {"lang_pred": names, "score": scores, "clearest": clearest}
+
+
+def sample_windows(column: pa.Array) -> pa.Array:
+    """Of each text up to ``MOST_WINDOWS`` windows from all over it, joined."""
+    made = []
+    for part in words.slices(column):
+        windows, row = cut(part)
+        first = np.searchsorted(row, np.arange(part.rows + 1))
+        made += [windows[a + scoring.spread(b - a, MOST_WINDOWS)].tobytes() for a, b in zip(first, first[1:], strict=False)]
+    return pa.array(made, pa.binary())
 
 
-def fit(labelled: DataFrame, per_language: int = 1500, max_chars: int = 2000) -> Network:
-    """Train on at most ``per_language`` texts of each language of ``labelled`` (``doc_id, text, lang``).
+def fit(labelled: DataFrame, sample: int = 6000) -> Network:
+    """Train on about ``sample`` texts of ``labelled`` (``doc_id, text, lang``), as many of each language.
 
     Null languages teach nothing. Without any labelled text the network
     knows no language.
     """
-    sample = scoring.labelled_sample(labelled, labelled, "lang", per_language, max_chars)
-    names = sample["label"].to_pylist()
+    known = scoring.labelled_features(labelled, labelled, "lang", sample, sample_windows, "binary")
+    names, windows = known["label"].to_pylist(), [np.frombuffer(w, np.uint8).reshape(-1, WINDOW) for w in known["features"].to_pylist()]
     languages = sorted(set(names))
-    rows, windows = [], []
-    for part in words.slices(sample["text"]):
-        x, row = cut(part)
-        windows.append(x)
-        rows.append(row + part.begin)
     if not sum(map(len, windows)):
         return Network([np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS], *[np.zeros(0)] * 3, [])
-    target = np.array([languages.index(x) for x in names])[np.concatenate(rows)]
+    target = np.repeat([languages.index(x) for x in names], [len(w) for w in windows])
     return train(np.concatenate(windows), target, languages)
 
 
@@ -182,16 +194,21 @@ def identify(docs: DataFrame, labelled: DataFrame, **limits) -> DataFrame:
     every text if nothing is labelled. Rows with equal ids are scored one by
     one.
     """
-    return scoring.score_texts(docs, _predictor(docs, labelled, **limits), "lang_pred string, score double")
+    scored = scoring.score_texts(docs, _predictor(docs, labelled, **limits), "lang_pred string, score double, clearest double")
+    return scored.drop("clearest")
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, least: float = 0.5, **limits) -> DataFrame:
-    """The rows of ``docs`` whose language is told with a score of ``least`` or more."""
+    """The rows of ``docs`` with a window whose language is told with a probability of ``least`` or more.
+
+    A text in several languages stays, as each of its parts is told clearly.
+    Null texts and those without a letter go. If nothing is labelled, all
+    others stay.
+    """
     predicted = _predictor(docs, labelled, **limits)
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = predicted(batch.column("text"))
-            yield batch.filter(pa.array((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least)))
+            yield batch.filter(pa.array(predicted(batch.column("text"))["clearest"] >= least))
     return docs.mapInArrow(run, docs.schema)

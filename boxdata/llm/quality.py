@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from boxdata.llm import scoring
 
 PIECE = 4096
+#: Bytes of a sample piece, and most pieces that one text gives a dictionary.
+SAMPLE_PIECE, MOST_PIECES = 1024, 20
 
 
 class Model(NamedTuple):
@@ -27,9 +29,17 @@ class Model(NamedTuple):
     calibration: np.ndarray
 
 
+def pieces(column: pa.Array) -> pa.Array:
+    """Of each text up to ``MOST_PIECES`` pieces from all over it, joined."""
+    def chosen(data: bytes) -> bytes:
+        places = scoring.spread(-(-len(data) // SAMPLE_PIECE), MOST_PIECES)
+        return b"".join(data[p * SAMPLE_PIECE:(p + 1) * SAMPLE_PIECE] for p in places)
+    return pa.array([chosen(t.as_py().encode()) for t in column], pa.binary())
+
+
 def dictionary(texts: list[bytes], size: int) -> bytes:
     """A dictionary from texts; too few texts to train on are used as they are."""
-    pieces = [t[i:i + 1024] for t in texts for i in range(0, len(t), 1024)]
+    pieces = [t[i:i + SAMPLE_PIECE] for t in texts for i in range(0, len(t), SAMPLE_PIECE)]
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:
@@ -51,14 +61,27 @@ def differences(column: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
     return out
 
 
-def train(texts: pa.Array, good: np.ndarray, size: int = 1 << 16) -> Model:
-    """Half of the texts build the dictionaries, the other half the calibration."""
-    data = [t.as_py().encode() for t in texts]
-    half = np.arange(len(data)) % 2 == 0
-    kinds = [dictionary([data[i] for i in np.flatnonzero(half & (good == k))], size) for k in (1, 0)]
-    rest = np.flatnonzero(~half)
-    x = differences(texts.take(pa.array(rest)), *kinds)
-    return Model(*kinds, scoring.fit_calibration(x, good[rest]))
+def train(docs: DataFrame, labels: DataFrame, sample: int, size: int = 1 << 16) -> Model | float:
+    """Half of about ``sample`` labelled texts build the dictionaries, the others, whole, the calibration.
+
+    Where a half does not have both labels, the share of label 1 comes instead.
+    """
+    half = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2))
+    known = scoring.labelled_features(docs.where(half == 0), labels, "quality", sample, pieces, "binary")
+    good = np.array(known["label"].to_pylist(), float)
+    data = known["features"].to_pylist()
+    kinds = [dictionary([d for d, g in zip(data, good, strict=True) if g == k], size) for k in (1, 0)]
+    sent = docs.sparkSession.sparkContext.broadcast(kinds)
+
+    def compressed(texts: pa.Array) -> pa.Array:
+        return pa.array(differences(texts, *sent.value).tolist(), pa.list_(pa.float64()))
+
+    rest = scoring.labelled_features(docs.where(half == 1), labels, "quality", sample, compressed, "array<double>")
+    proved = np.array(rest["label"].to_pylist(), float)
+    if len(set(good)) < 2 or len(set(proved)) < 2:
+        every = np.append(good, proved)
+        return float(every.mean()) if len(every) else 0.0
+    return Model(*kinds, scoring.fit_calibration(np.array(rest["features"].to_pylist()), proved))
 
 
 def score(column: pa.Array, model: Model) -> np.ndarray:
@@ -67,21 +90,18 @@ def score(column: pa.Array, model: Model) -> np.ndarray:
     return scoring.logistic(model.calibration[0] + x @ model.calibration[1:])
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 20000,
-                    threshold: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, sample: int = 6000, threshold: float = 0.5) -> DataFrame:
     """``doc_id, score, predicted`` of every document; ``labels`` has ``doc_id`` and ``quality`` (0 or 1).
 
     Null and empty texts get the score of a text that suits both
-    dictionaries alike. Without both labels in the sample every score is the
-    share of label 1 (0 if there is none). Rows with equal ids are scored
-    one by one.
+    dictionaries alike. Where too few labels are known to train on, every
+    score is the share of label 1 (0 if there is none). Rows with equal ids
+    are scored one by one.
     """
-    sample = scoring.labelled_sample(docs, labels, "quality", per_class, max_chars)
-    good = np.array(sample["label"].to_pylist(), float)
-    if len(set(good)) < 2:
-        share = float(good.mean()) if len(good) else 0.0
-        return scoring.score_texts(docs, lambda texts: {"score": np.full(len(texts), share)}, "score double") \
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-    sent = docs.sparkSession.sparkContext.broadcast(train(sample["text"], good))
-    scored = scoring.score_texts(docs, lambda texts: {"score": score(texts, sent.value)}, "score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    sent = docs.sparkSession.sparkContext.broadcast(train(docs, labels, sample))
+
+    def scores(texts: pa.Array) -> dict[str, np.ndarray]:
+        model = sent.value
+        return {"score": score(texts, model) if isinstance(model, Model) else np.full(len(texts), model)}
+
+    return scoring.score_texts(docs, scores, "score double").withColumn("predicted", (F.col("score") >= threshold).cast("int"))

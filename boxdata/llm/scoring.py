@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxdata.session import ship_package
@@ -17,27 +17,39 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    max_chars: int) -> pa.Table:
-    """Texts with their label: at most ``per_class`` documents of each label value, in hash order.
+def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int,
+                      make: Callable[[pa.Array], pa.Array], kind: str) -> pa.Table:
+    """``label`` and ``features`` of about ``rows`` labelled documents, shared equally by the values of ``label``.
 
-    ``labels`` has ``doc_id`` and ``label``, one row per document at least;
-    null labels and ids are left out and the largest of several labels
-    counts. At most ``max_chars`` characters of each text are taken, so the
-    sample is bounded whatever the corpus size.
+    ``make`` turns whole texts into one value of the SQL type ``kind`` each.
+    It runs in the tasks, so the driver gets features of a bounded number of
+    documents and never their texts. ``labels`` has ``doc_id`` and ``label``,
+    one row per document at least; null labels, ids and texts are left out and
+    the largest of several labels counts. Documents come in hash order.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
              .groupBy("doc_id").agg(F.max(label).alias("label")))
+    share = max(1, rows // max(1, known.select("label").distinct().count()))
     order = F.xxhash64("doc_id"), F.col("doc_id")
-    classes = [r.label for r in known.select("label").distinct().orderBy("label").limit(1000).collect()]
-    if not classes:
-        return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.string())})
-    chosen = None
-    for value in classes:
-        part = known.where(F.col("label") == F.lit(value)).orderBy(*order).limit(per_class)
-        chosen = part if chosen is None else chosen.unionAll(part)
-    return (docs.select("doc_id", F.substring("text", 1, max_chars).alias("text")).where("text is not null")
-            .join(F.broadcast(chosen), "doc_id").orderBy(*order).select("text", "label").toArrow())
+    place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    chosen = known.withColumn("place", place).where(F.col("place") <= share).select("doc_id", "label")
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), make(batch.column("text"))],
+                                             ["doc_id", "label", "features"])
+
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    types = dict(texts.dtypes)
+    made = texts.select("doc_id", "label", "text").mapInArrow(
+        run, f"doc_id {types['doc_id']}, label {types['label']}, features {kind}")
+    return made.orderBy(*order).limit(2 * rows).select("label", "features").toArrow()
+
+
+def spread(count: int, most: int) -> np.ndarray:
+    """Up to ``most`` of the places 0 to ``count`` - 1, evenly over all of them."""
+    return np.unique(np.linspace(0, count - 1, min(count, most)).astype(np.int64)) if count else np.zeros(0, np.int64)
 
 
 def score_texts(docs: DataFrame, score: Callable[[pa.Array], dict[str, np.ndarray]], columns: str) -> DataFrame:

@@ -40,13 +40,20 @@ def features(column: pa.Array):
         yield part, np.concatenate(rows), (np.concatenate(keys) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0,
-          l2: float = 0.1, passes: int = 4) -> Weights:
-    """Fit on whole sample texts; every feature counts once per text."""
-    rows: list[np.ndarray] = []
-    for part, row, at in features(texts):
+def coordinates(column: pa.Array) -> pa.Array:
+    """The distinct coordinates of each whole text."""
+    found, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for part, row, at in features(column):
         key = np.unique(row * (1 << BITS) + at)
-        rows += np.split(key & ((1 << BITS) - 1), np.searchsorted(key, np.arange(1, part.rows) << BITS))
+        found.append(key & ((1 << BITS) - 1))
+        sizes.append(np.bincount(key >> BITS, minlength=part.rows))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                    pa.array(np.concatenate(found), pa.int32()))
+
+
+def train(rows: list[np.ndarray], toxic: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0,
+          l2: float = 0.1, passes: int = 4) -> Weights:
+    """Fit on the distinct coordinates of each sample text."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)  # the last one is the bias
     order = np.random.default_rng(7)
 
@@ -79,21 +86,21 @@ def score(column: pa.Array, model: Weights) -> np.ndarray:
     return scoring.logistic(out)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_chars: int = 20000,
-                    threshold: float = 0.7) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, sample: int = 8000, threshold: float = 0.7) -> DataFrame:
     """``doc_id, score, predicted`` of every document; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     Null and empty texts get the score of a text without evidence. Without
     both labels in the sample every score is the share of label 1 (0 if
-    there is none). Rows with equal ids are scored one by one.
+    there is none). Rows with equal ids are scored one by one. The weights
+    are learned from about ``sample`` labelled texts, each from end to end.
     """
-    sample = scoring.labelled_sample(docs, labels, "toxic", per_class, max_chars)
-    toxic = np.array(sample["label"].to_pylist(), float)
+    known = scoring.labelled_features(docs, labels, "toxic", sample, coordinates, "array<int>")
+    toxic = np.array(known["label"].to_pylist(), float)
     if len(set(toxic)) < 2:
         share = float(toxic.mean()) if len(toxic) else 0.0
         model = Weights(np.zeros(0, np.int64), np.zeros(0, np.float32), np.log((share + 1e-9) / (1 - share + 1e-9)))
     else:
-        model = train(sample["text"], toxic)
+        model = train([r.values.to_numpy() for r in known["features"]], toxic)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     scored = scoring.score_texts(docs, lambda texts: {"score": score(texts, sent.value)}, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 from boxdata.llm import language, quality, toxicity
 from tests.llm.conftest import SCHEMA, invent
@@ -23,6 +25,38 @@ def test_language(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and 0 < kept.count() < odd_docs.count()
 
 
+def test_letters_and_mixed_languages(spark, no_docs):
+    """Number signs are no letters; a text in two languages is clean; without labels lettered texts stay."""
+    rows = [(i, invent(i, 40, lang), lang) for i in range(300) for lang in (["en", "xx"][i % 2],)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(1, "½ ² ①"), (2, "漢字"), (3, invent(7, 200) + " " + invent(8, 200, "xx")), (4, "12 34"), (5, None)],
+                                "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(odd, docs).collect()}
+    assert got[1] == got[4] == got[5] == "und" and "und" not in (got[2], got[3])
+    assert 3 in {r.doc_id for r in language.keep_identified(odd, docs).collect()}
+    assert {r.doc_id for r in language.keep_identified(odd, no_docs).collect()} == {2, 3}
+
+
+def test_long_texts_teach_from_end_to_end(spark):
+    """The only sign of a label stands at the end of very long texts."""
+    rows = [(i, invent(i, 4000) + (" blorgface" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    short = spark.createDataFrame([(1, "you blorgface"), (2, "you there")], "doc_id long, text string")
+    known = {r.doc_id: r.score for r in toxicity.score_documents(short.unionByName(docs.drop("toxic")), docs.where("doc_id > 2")).collect()
+             if r.doc_id < 3}
+    assert known[1] > 3 * known[2]  # a word never seen would leave both alike
+    piece = quality.pieces(pa.array(["a" * 100_000 + "b" * 1000]))[0].as_py()
+    assert len(piece) <= 20 * 1024 and piece.endswith(b"b")
+    windows = language.sample_windows(pa.array(["a" * 100_000 + "b" * 256, ""])).to_pylist()
+    assert windows[0].rstrip(b"\0").endswith(b"b") and len(windows[0]) == 8 * 256 and windows[1] == b""
+
+
+def test_empty_tables(spark, no_docs):
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, toxic int, quality int")
+    assert toxicity.score_documents(no_docs, labels).count() == quality.score_documents(no_docs, labels).count() == 0
+    assert language.identify(no_docs, no_docs).count() == 0
+
+
 def test_toxicity(spark, odd_docs, no_docs):
     pick = random.Random(3)
     rows = []
