@@ -19,3 +19,11 @@ def basename(path: Column) -> Column:
 def seconds_text(ts: Column) -> Column:
     """Timestamp rendered to whole seconds as ``yyyy-MM-ddTHH:mm:ss``."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores added until no column has it (in any case)."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxdata.functions.common import free_name
 from boxdata.llm import decontamination, language, mixing, near_copies, sharding
 from boxdata.llm.queries import SHARDS
 from boxdata.session import materialize, output_dir
@@ -21,42 +22,39 @@ def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.keep_identified(docs, load(spark, sf_dir, "documents"))
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``_key`` that only rows of equal id and text share."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-
-
-def _by_key(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with the key in place of the id."""
-    return docs.select(F.col("_key").alias("doc_id"), "text")
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, and its name: a key that only rows of equal id and text share."""
+    key = free_name(docs.columns, "_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies, and one of rows equal in id and text."""
-    keyed = _with_key(docs)
-    rows = materialize(keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")))
-    linked = materialize(near_copies.join_near_copies(_by_key(keyed)).where("component_id <> doc_id")
-                         .select(F.col("doc_id").alias("_key"), "component_id").distinct())
+    keyed, key = _with_key(docs)
+    rows = materialize(keyed.groupBy(F.col(key).alias("key")).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")))
+    linked = materialize(near_copies.join_near_copies(keyed.select(F.col(key).alias("doc_id"), "text"))
+                         .where("component_id <> doc_id").select(F.col("doc_id").alias("key"), "component_id").distinct())
     members = linked.union(linked.select("component_id", "component_id").distinct())
-    first = (members.join(rows, "_key").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")).alias("first"))
-             .select("first._key"))
-    copies = materialize(members.select("_key").join(first, "_key", "left_anti"))
-    repeated = materialize(rows.where("n > 1").select("_key").join(copies, "_key", "left_anti"))
-    kept = keyed.join(copies.union(repeated), "_key", "left_anti").select(*docs.columns)
+    first = (members.join(rows, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first"))
+             .select("first.key"))
+    copies = materialize(members.select("key").join(first, "key", "left_anti"))
+    repeated = materialize(rows.where("n > 1").select("key").join(copies, "key", "left_anti"))
+    gone = copies.union(repeated).withColumnRenamed("key", key)
+    kept = keyed.join(gone, key, "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return kept
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    reduced = (keyed.join(repeated, "_key", "left_semi").groupBy("doc_id", "text")
-               .agg(F.min(F.struct(F.lit(0).alias("_"), *others)).alias("_row")))
-    return kept.union(reduced.select(*[c if c in ("doc_id", "text") else f"_row.{c}" for c in docs.columns]))
+    row = F.struct(*docs.columns)
+    reduced = (keyed.join(repeated.withColumnRenamed("key", key), key, "left_semi").groupBy("doc_id", "text")
+               .agg(F.min_by(row, F.to_json(row)).alias("row")))  # text can be ordered whatever the columns hold
+    return kept.union(reduced.select("row.*"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = _with_key(docs)
-    leaks = decontamination.find_items(_by_key(keyed), load(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_key"))
-    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
+    keyed, key = _with_key(docs)
+    leaks = decontamination.find_items(keyed.select(F.col(key).alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)), key, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
