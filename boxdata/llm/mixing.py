@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxdata.functions.common import free_name
 from boxdata.operators.ranking import range_rank
 from boxdata.session import materialize
 
@@ -69,10 +70,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, se
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
 
     Rows that repeat an id and text share one decision, the largest of theirs.
+    Null and empty texts have no words; they are drawn like others.
     """
+    key, text, times, copy = (free_name(docs.columns, c) for c in ("_id", "_text", "_copies", "_copy"))
     copies = (plan_mix(docs, weights, most, seed).where("copies > 0").groupBy("doc_id", "text_hash")
-              .agg(F.max("copies").alias("_copies"))
-              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), "_copies"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
-    return (docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+              .agg(F.max("copies").alias(times))
+              .select(F.col("doc_id").alias(key), F.col("text_hash").alias(text), times))
+    same = docs["doc_id"].eqNullSafe(F.col(key)) & (F.xxhash64(docs["text"]) == F.col(text))
+    return (docs.join(copies, same).withColumn(copy, F.explode(F.sequence(F.lit(1), times)))
             .select(*[docs[c] for c in docs.columns]))

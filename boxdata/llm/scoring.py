@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from boxdata.session import ship_package
 
+#: Parts into which the documents of a label are dealt to choose a sample.
+PARTS = 64
+
 
 def fold(doc_id: str, folds: int) -> Column:
     """Remainder that assigns a document to a fold: crc32 of the id as text modulo ``folds``."""
@@ -31,8 +34,11 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int,
              .groupBy("doc_id").agg(F.max(label).alias("label")))
     share = max(1, rows // max(1, known.select("label").distinct().count()))
     order = F.xxhash64("doc_id"), F.col("doc_id")
-    place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-    chosen = known.withColumn("place", place).where(F.col("place") <= share).select("doc_id", "label")
+    chosen = known.withColumn("part", F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.lit(PARTS)))
+    for group in (("label", "part"), ("label",)):  # first within parts, so that no task gets a whole label
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= share)
+    chosen = chosen.select("doc_id", "label")
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

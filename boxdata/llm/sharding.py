@@ -14,6 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxdata.functions.common import free_name
+
 SLOTS = 65537
 
 
@@ -49,10 +51,11 @@ def assign_shards(docs: DataFrame, shards: list[str], key: str = "doc_id", other
     """
     owners = F.split(F.lit(",".join(map(str, fill_slots(shards, slots)))), ",")
     names = F.split(F.lit("\n".join(shards)), "\n")
+    place = free_name(docs.columns, "_slot")
     table = docs.sparkSession.range(slots).select(
-        F.col("id").alias("_slot"), F.get(names, F.get(owners, F.col("id").cast("int")).cast("int")).alias("shard"))
+        F.col("id").alias(place), F.get(names, F.get(owners, F.col("id").cast("int")).cast("int")).alias("shard"))
     slot = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.col(otherwise).cast("string"))), F.lit(slots))
-    return docs.drop("shard", "_slot").withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
+    return docs.drop("shard").withColumn(place, slot).join(F.broadcast(table), place).drop(place)
 
 
 def write_shards(placed: DataFrame, path: str, files_per_shard: int = 1) -> None:

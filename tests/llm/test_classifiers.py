@@ -91,6 +91,20 @@ def test_pipeline(spark, odd_rows, tmp_path):
     assert not ids & {*range(21, 34), 40, 41, 42, 60, 61, 62} and odd_rows[3][0] not in ids and ids & set(range(12))
 
 
+def test_columns_of_any_name(spark, tmp_path):
+    """Columns that the stages could take for their own come back as they were; repeated rows may hold maps."""
+    names = ("_key", "_id", "_text", "_copies", "_copy", "_slot", "key", "row")
+    rows = [(i % 7, invent(i % 7, 40), "s", *[f"{n}{i % 7}" for n in names], {"a": i % 7}) for i in range(14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names)
+                                 + ", tags map<string,int>")
+    spark.createDataFrame([(1, "nothing of the kind stands in any text")], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, str(tmp_path))
+        got = docs.drop("shard").collect()
+        assert {r.doc_id for r in got} == set(range(7)) and all(tuple(r) == rows[r.doc_id] for r in got), name
+
+
 def test_repeated_and_missing_ids(spark, tmp_path):
     text = {i: invent(900 + i, 60) for i in range(6)}
     rows = [(1, text[0], "a"), (1, text[0], "b"), (2, text[1], "a"), (None, text[1], "a"), (3, text[1], "a"), (3, text[2], "a"),

@@ -46,6 +46,16 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs).count() == sum(r.copies for r in got)
 
 
+def test_documents_lie_where_the_table_says(spark):
+    """Every shard of the lookup table gets its share, and a row's shard is that of its slot."""
+    shards, slots = ["a", "b", "c"], 101
+    owner = sharding.fill_slots(shards, slots)
+    placed = sharding.assign_shards(spark.range(3000).selectExpr("id as doc_id", "'x' as text"), shards, slots=slots)
+    rows = placed.withColumn("slot", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(slots))).collect()
+    assert len(rows) == 3000 and all(r.shard == shards[owner[r.slot]] for r in rows)
+    assert max(Counter(owner).values()) - min(Counter(owner).values()) <= 1 and min(Counter(r.shard for r in rows).values()) > 800
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     assert mixing.plan_mix(odd_docs).count() == odd_docs.count()
     mixed = mixing.mix(odd_docs)
