@@ -1,10 +1,12 @@
 """Finding benchmark items in documents by SimHash over item-sized windows.
 
 A window has as many words as the item it is held against; a shorter text is
-one window as a whole. Only windows that can reach the similarity at all get a
-SimHash: the item's shingles in them must weigh enough. It and the item's must
-lie within a Hamming radius, and what is left is verified by the exact weighted
-similarity of the word shingles.
+one window as a whole. Each window's SimHash is looked up among those of the
+items by four blocks of 16 bits: two hashes that differ in at most 19 bits
+differ in at most four bits of some block, so none within that radius is
+missed. What is found is verified by the exact weighted similarity of the word
+shingles. Windows in which the shingles of all items together weigh too little
+for any match are passed over before they are hashed.
 
 A shingle of an item weighs one over the number of different item texts that
 have it, so phrases that many items share count little. What a window holds
@@ -28,7 +30,10 @@ from boxdata.session import materialize, ship_package
 
 SHINGLE = 5
 RADIUS = 19
-ITEMS = 1024
+LOT_BYTES = 4 << 20
+#: Differences of up to two bits in a block. Two of them, one on either side of a lookup, reach four bits.
+FLIPS = np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= 2).astype(np.uint32)
+BLOCKS = np.arange(4, dtype=np.uint32) << np.uint32(16)
 
 
 class Item(NamedTuple):
@@ -41,15 +46,24 @@ class Item(NamedTuple):
     hash: np.uint64
 
 
-class Index(NamedTuple):
-    """Items of one shingle length ``n``, and for each of their shingles the items that have it."""
-    n: int
+class Group(NamedTuple):
+    """Items of one length whose shingles weigh about the same on average, found by blocks of their hashes."""
+    size: int  # shingles of each item
+    least: float  # smallest mean weight of an item's shingles
+    other: float  # what shingles of no item weigh in a window's hash
     items: list[Item]
-    totals: np.ndarray
-    keys: np.ndarray  # every item shingle once, sorted
-    first: np.ndarray  # where a shingle's items begin; one more than there are keys
+    hashes: np.ndarray
+    cells: np.ndarray  # every block of every hash with up to two bits flipped, once, sorted
+    first: np.ndarray  # where a cell's items begin; one more than there are cells
     members: np.ndarray
-    shares: np.ndarray  # what the shingle weighs in that item, repeats included
+
+
+class Index(NamedTuple):
+    """Items of one shingle length ``n``, with the weight of every item shingle."""
+    n: int
+    keys: np.ndarray
+    weights: np.ndarray
+    groups: list[Group]
 
 
 def weigh(shingles: np.ndarray, keys: np.ndarray, weights: np.ndarray, otherwise: float) -> np.ndarray:
@@ -108,15 +122,49 @@ def index(items: pa.Table, shared: pa.Table) -> list[Index]:
                                            float(each.sum()), simhash(found[None], each[None])[0]))
     made = []
     for n, those in sorted(by_n.items()):
-        every = np.concatenate([i.shingles for i in those])
-        owner = np.repeat(np.arange(len(those)), [len(i.shingles) for i in those])
-        order = np.argsort(every, kind="stable")
-        keys, first = np.unique(every[order], return_index=True)
-        made.append(Index(n, those, np.array([i.total for i in those]), keys, np.append(first, len(every)), owner[order],
-                          weigh(every[order], common, rarity, 1.0)))
+        alike: dict[tuple, list[Item]] = {}
+        for item in those:
+            size = len(item.shingles)
+            alike.setdefault((size, int(np.log2(item.total / size))), []).append(item)
+        keys = np.unique(np.concatenate([i.keys for i in those]))
+        made.append(Index(n, keys, weigh(keys, common, rarity, 1.0), [group(x) for _, x in sorted(alike.items())]))
     return made
 
 
+def cells_of(hashes: np.ndarray) -> np.ndarray:
+    """The four blocks of each hash, each with up to two bits flipped; a cell tells its block too."""
+    blocks = hashes.view(np.uint16).reshape(-1, 4) | BLOCKS
+    return (blocks[:, :, None] ^ FLIPS).reshape(len(hashes), -1)
+
+
+def group(items: list[Item]) -> Group:
+    """Index items of equal length by the blocks of their hashes."""
+    size, means = len(items[0].shingles), [i.total / len(i.shingles) for i in items]
+    hashes = np.array([i.hash for i in items], np.uint64)
+    every = cells_of(hashes)
+    order = np.argsort(every, axis=None, kind="stable")
+    cells, first = np.unique(every.ravel()[order], return_index=True)
+    return Group(size, min(means), float(np.mean(means)), items, hashes, cells, np.append(first, every.size),
+                 (order // every.shape[1]).astype(np.int32))
+
+
+def within_radius(hashes: np.ndarray, items: Group) -> Iterator[tuple[int, int]]:
+    """Positions of each hash and each item whose hashes differ in at most ``RADIUS`` bits."""
+    different, place = np.unique(hashes, return_inverse=True)
+    cells = cells_of(different)
+    at = np.minimum(np.searchsorted(items.cells, cells), len(items.cells) - 1)
+    one, probe = np.nonzero(items.cells[at] == cells)
+    at = at[one, probe]
+    n = items.first[at + 1] - items.first[at]
+    entry = np.arange(n.sum()) + np.repeat(items.first[at] - (np.cumsum(n) - n), n)
+    near = np.zeros((len(different), len(items.items)), bool)
+    near[np.repeat(one, n), items.members[entry]] = True
+    one, item = np.nonzero(near)
+    close = np.bitwise_count(different[one] ^ items.hashes[item]) <= RADIUS
+    near[one[~close], item[~close]] = False
+    return zip(*(x.tolist() for x in np.nonzero(near[place])), strict=True)
+
+
 def similarity(a: np.ndarray, item: Item) -> float:
     """Weighted Jaccard similarity of a bag of shingles and an item's."""
     b = item.shingles
@@ -130,47 +178,44 @@ def matches(part: words.Slice, found: words.Words, items: Index, least: float) -
     """Best ``(row, item_id, similarity, first_word, n_words)`` of each text of a slice and item."""
     w = words.shingles(found, items.n, whole_if_short=False)
     key = np.minimum(np.searchsorted(items.keys, w.hashes), len(items.keys) - 1)
-    hit = np.flatnonzero(items.keys[key] == w.hashes)
+    known = items.keys[key] == w.hashes
+    weight = np.where(known, items.weights[key], 0.0)
     made = []
-    for hits in np.split(hit, np.flatnonzero(np.diff(w.row[hit])) + 1) if len(hit) else ():
-        row = int(w.row[hits[0]])
+    for row in np.unique(w.row[known]).tolist():
         a, b = np.searchsorted(w.row, [row, row + 1])
-        here = np.unique(key[hits])
-        entries = np.concatenate([np.arange(items.first[k], items.first[k + 1]) for k in here])
-        held = np.bincount(items.members[entries], items.shares[entries], len(items.items))
-        for number in np.flatnonzero(held >= least * items.totals - 1e-9):
-            item = items.items[number]
-            size, mean = min(len(item.shingles), b - a), item.total / len(item.shingles)
-            weight = np.zeros(b - a + 1)
-            weight[hits - a + 1] = weigh(w.hashes[hits], item.keys, item.weights, 0.0)
-            sums, best = np.cumsum(weight), None
-            at = np.flatnonzero(sums[size:] - sums[:-size] >= least * item.total - 1e-9)
+        held, new = (np.append(0, np.cumsum(x[a:b])) for x in (weight, ~known))
+        best: dict[tuple[int, int], tuple] = {}
+        for number, those in enumerate(items.groups):
+            size = min(those.size, b - a)
+            needed = least * those.least * (those.size + new[size:] - new[:-size])
+            at = np.flatnonzero(held[size:] - held[:-size] >= needed - 1e-9)
             for k in range(0, len(at), 256):
-                window = w.hashes[a + at[k:k + 256, None] + np.arange(size)]
-                hashes = simhash(window, weigh(window, item.keys, item.weights, mean))
-                for i in np.flatnonzero(np.bitwise_count(hashes ^ item.hash) <= RADIUS):
-                    s = similarity(window[i], item)
-                    if s >= least and (best is None or s > best[0]):
-                        best = s, int(w.at[a + at[k + i]] - found.first[row]), int(size) + items.n - 1
-            if best:
-                made.append((part.begin + row, item.id, *best))
+                place = a + at[k:k + 256, None] + np.arange(size)
+                window = w.hashes[place]
+                hashes = simhash(window, np.where(known[place], weight[place], those.other))
+                for i, member in within_radius(hashes, those):
+                    s = similarity(window[i], those.items[member])
+                    if s >= least and s > best.get((number, member), (0,))[0]:
+                        best[number, member] = s, int(w.at[place[i, 0]] - found.first[row]), int(size) + items.n - 1
+        made += [(part.begin + row, items.groups[number].items[member].id, *x) for (number, member), x in best.items()]
     return made
 
 
-def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, at_once: int = ITEMS) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, lot_bytes: int = LOT_BYTES) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, n_words``: benchmark items that documents hold.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and
     digits in any case. A document has one row for each item that a
     window of it matches with a weighted similarity of ``least`` or more,
-    with the best window. Null or wordless texts match nothing; repeated
-    documents and items match one by one. ``at_once`` items are sent to the
-    tasks at a time, and documents are read once for each such lot.
+    with the best window, the first of equals. Null or wordless texts match
+    nothing; repeated documents and items match one by one; long texts are
+    searched whole. Items are sent to the tasks in lots of about ``lot_bytes``
+    of text, and documents are read once for each lot.
     """
     ship_package(docs.sparkSession)
     kinds = dict(docs.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long, n_words int"
-    lots = max(1, -(-items.count() // at_once))
+    lots = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // lot_bytes))
     dealt = items.where("text is not null").select(
         "item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)).cast("long").alias("lot"))
     shared = materialize(shared_shingles(dealt))

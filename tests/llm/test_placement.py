@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,8 +133,8 @@ def test_benchmark_items(spark, odd_docs):
              4: " ".join(words[:15] + invent(7, 40).split() + words[15:]), 5: None, 6: "", 7: " ".join(words[:29]), 8: " ".join([*words[:29], "new", "words"])}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    for at_once in (1024, 2):
-        got = {(r.doc_id, r.item_id): r for r in decontamination.find_items(docs, bench, at_once=at_once).collect()}
+    for lot_bytes in (1 << 20, 200):
+        got = {(r.doc_id, r.item_id): r for r in decontamination.find_items(docs, bench, lot_bytes=lot_bytes).collect()}
         assert set(got) == {(1, 1), (2, 2), (3, 3), (7, 1), (8, 1)}
         assert got[7, 1].similarity == pytest.approx(25 / 26) and got[7, 1].n_words == 29
         assert got[1, 1].similarity == 1 and got[1, 1].first_word == 50 and got[1, 1].n_words == 30
@@ -140,6 +142,53 @@ def test_benchmark_items(spark, odd_docs):
     assert decontamination.find_items(odd_docs, bench).where("item_id > 3").collect() == []
 
 
+def likeness(texts: dict, items: dict) -> dict:
+    """Best weighted similarity of each text's windows with each item, by plain counting."""
+    def shingles(text):
+        found = text.lower().split()
+        return [tuple(found[i:i + 5]) for i in range(len(found) - 4)]
+
+    bags = {i: shingles(text) for i, text in items.items()}
+    having = Counter(s for bag in {tuple(b) for b in bags.values()} for s in set(bag))
+    best = {}
+    for item, bag in bags.items():
+        mine, mean = Counter(bag), sum(1 / having[s] for s in bag) / len(bag)
+        for doc, text in texts.items():
+            every = shingles(text)
+            for at in range(max(1, len(every) - len(bag) + 1)):
+                window = Counter(every[at:at + len(bag)])
+                weight = {s: 1 / having[s] if s in mine else mean for s in mine | window}
+                s = sum(weight[x] * n for x, n in (mine & window).items()) / sum(weight[x] * n for x, n in (mine | window).items())
+                best[doc, item] = max(s, best.get((doc, item), 0))
+    return best
+
+
+def test_changed_items_equal_plain_search(spark):
+    pick, phrase = random.Random(5), invent(90, 12)
+    items = {i: invent(200 + i, pick.randint(12, 40)) + (" " + phrase if i % 3 == 0 else "") for i in range(30)}
+    texts = {}
+    for doc in range(150):
+        words = items[doc % 30].split()
+        if doc >= 30:
+            words[doc // 30 - 1] = "changed" + str(doc)
+        texts[doc] = " ".join([invent(300 + doc, pick.randint(0, 30)), *words, invent(500 + doc, pick.randint(0, 30))])
+    want = {pair: s for pair, s in likeness(texts, items).items() if s >= 0.8}
+    got = decontamination.find_items(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                     spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in got} == pytest.approx(want)
+    assert sum(s < 0.95 for s in want.values()) > 20
+
+
+def test_lookup_finds_all_hashes_within_the_radius():
+    pick = np.random.default_rng(3)
+    hashes = pick.integers(0, 2**64, 40, np.uint64)
+    items = decontamination.group([decontamination.Item(i, np.zeros(9, np.uint64), None, None, 9.0, h) for i, h in enumerate(hashes)])
+    asked = np.concatenate([hashes ^ np.bitwise_or.reduce(np.uint64(1) << pick.choice(64, n, False).astype(np.uint64))
+                            for n in (1, 8, 15, 19, 20)])
+    near = np.bitwise_count(asked[:, None] ^ hashes) <= decontamination.RADIUS
+    assert set(decontamination.within_radius(asked, items)) == set(zip(*(x.tolist() for x in np.nonzero(near)), strict=True))
+
+
 def test_items_that_share_phrases(spark):
     twice, phrase = invent(80, 59), invent(81, 50)
     items = [(1, twice), (2, twice.upper()), (3, phrase + " " + invent(82, 9)), (4, phrase + " " + invent(83, 9))]
@@ -148,7 +197,7 @@ def test_items_that_share_phrases(spark):
         text[25] = "changed"
     docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(changed)], "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    got = [sorted(decontamination.find_items(docs, bench, at_once=n).collect()) for n in (1024, 1)]
+    got = [sorted(decontamination.find_items(docs, bench, lot_bytes=n).collect()) for n in (1 << 20, 200)]
     assert got[0] == got[1] and [(r.doc_id, r.item_id) for r in got[0]] == [(0, 1), (0, 2), (1, 3)]
     assert got[0][0].similarity == pytest.approx(50 / 60)
 
