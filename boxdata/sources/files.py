@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import fnmatch
 import posixpath
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
@@ -28,6 +30,27 @@ def list_files(root: str, pattern: str, recursive: bool = False) -> list[str]:
     return sorted(prefix + p for p in found)
 
 
+def files_below(spark: SparkSession, root: str, pattern: str, target_of: Callable[[str], str]) -> DataFrame:
+    """``source, target``: files in the folders of ``root`` whose name matches ``pattern``, each folder listed by a task.
+
+    ``source`` is the path below ``root``, and ``target`` what ``target_of`` makes of it.
+    """
+    fs, base = filesystem(root)
+    folders = [(f.base_name,) for f in fs.get_file_info(pafs.FileSelector(base)) if f.type == pafs.FileType.Directory]
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column("folder").to_pylist():
+                below = filesystem(root)[1]
+                found = [posixpath.relpath(filesystem(f)[1], below)
+                         for f in list_files(posixpath.join(root, folder), pattern, recursive=True)]
+                yield pa.RecordBatch.from_pydict({"source": pa.array(found, pa.string()),
+                                                  "target": pa.array(map(target_of, found), pa.string())})
+
+    return (spark.createDataFrame(folders, "folder string").repartition(spark.sparkContext.defaultParallelism, "folder")
+            .mapInArrow(look, "source string, target string"))
+
+
 def move_files(moves: DataFrame, source: str, target: str) -> None:
     """Move files from the folder ``source`` to ``target`` in Spark tasks.
 
@@ -43,4 +66,4 @@ def move_files(moves: DataFrame, source: str, target: str) -> None:
                 fs.create_dir(posixpath.dirname(to), recursive=True)
                 fs.move(at, to)
     spread = moves.sparkSession.sparkContext.defaultParallelism
-    moves.repartition(spread).foreachPartition(move)
+    moves.repartition(spread, "source").foreachPartition(move)
