@@ -4,6 +4,7 @@ import struct
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from boxdata.functions import images as im
 from boxdata.operators import images as img
@@ -68,6 +69,13 @@ def test_resize_half_pixel_centres():
     assert np.allclose(out[0, :, 0], [0, 25, 75, 100])
 
 
+def test_small_images_of_one_partition_are_dealt_out(spark):
+    dot = bytearray(png_bytes(1, 1, (1, 2, 3)))
+    blobs = spark.createDataFrame([(str(i), dot) for i in range(img.IMAGES_PER_TASK + 1)], "path string, content binary").coalesce(1)
+    held = img.serving_tensors(blobs).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 1 and sum(r["count"] for r in held) == img.IMAGES_PER_TASK + 1
+
+
 def test_attach_image_bytes_keeps_bytes(spark, sf_small):
     got = pi.attach_image_bytes(spark, sf_small)
     blobs = {r.path: bytes(r.content) for r in spark.read.parquet(f"{sf_small}/image_blobs.parquet").collect()}
