@@ -90,6 +90,18 @@ def test_linear_model_scores_tensors(spark):
     assert row.predictions == pytest.approx([1, 0, -1], abs=1e-5)
 
 
+def test_packed_tensors_score_alike(spark):
+    """Images of random colours, in more than one batch of the model; packed tensors are the same floats."""
+    pixels = np.random.default_rng(5).integers(0, 256, (7, 4, 3)).astype(np.uint8)
+    files = [(str(i), bytearray(png(np.array([[0, *colour.ravel()]], np.uint8), 4, 8, 2))) for i, colour in enumerate(pixels[:, None])]
+    blobs = spark.createDataFrame(files, "path string, content binary").coalesce(1)
+    plain, packed = images.serving_tensors(blobs), images.serving_tensors(blobs, packed=True)
+    floats = {r.path: r.tensor for r in plain.collect()}
+    assert all(np.frombuffer(r.tensor, np.float32).tolist() == floats[r.path] for r in packed.collect())
+    scores = [{r.path: r.predictions for r in inference.score(t, inference.channel_mean_model, 3).collect()} for t in (plain, packed)]
+    assert len(scores[0]) == 7 and scores[0] == scores[1]
+
+
 def filtered(pixels: np.ndarray, kinds: list[int]) -> np.ndarray:
     """Rows of whole pixels with their filter byte, each byte filtered by itself."""
     h, w, bpp = pixels.shape
