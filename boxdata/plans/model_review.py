@@ -18,6 +18,7 @@ from boxdata.operators import evaluation as ev
 from boxdata.operators import images as img
 from boxdata.operators import split
 from boxdata.operators.image_pass import NONE, Columns, boxes_of, over_images
+from boxdata.session import materialize
 
 #: Object sizes by area in pixels, ends included.
 OBJECT_SIZES = {"small": (0.0, 32.0 * 32), "medium": (32.0 * 32, 96.0 * 96), "large": (96.0 * 96, float("inf"))}
@@ -214,7 +215,8 @@ def postprocessing_sweep(spark: SparkSession, tables_dir: str, overlaps: tuple[f
         return {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
 
     dets = dt.unique(dt.by_image(raw)).where("label_id <> 0")
-    passed = over_images(dets, gt, settings, "det_id int, label_id int, score double, setting int, place int, found int")
+    passed = materialize(over_images(
+        dets, gt, settings, "det_id int, label_id int, score double, setting int, place int, found int"))
     limits, caps = F.array(*map(F.lit, overlaps)), F.array(*map(F.lit, most))
     tried = F.struct("run", F.get(limits, "setting").alias("suppression_iou"), "max_per_image").alias("run")
     matched = (passed.withColumn("max_per_image", F.explode(F.filter(caps, lambda c: c >= F.col("place"))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from boxdata.operators import metrics as m
 from boxdata.operators.ranking import range_rank, running_counts
 from boxdata.operators.split import assign_split
+from boxdata.session import partitions_for
 
 
 def test_range_rank_over_many_ranges(spark):
@@ -82,3 +83,23 @@ def test_previous_non_null_over_many_ranges(spark):
         assert got[(g, o)] == last.get(g)
         if v is not None:
             last[g] = v
+
+
+def test_running_counts_compute_their_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(500).selectExpr("'a' as g", "id", "double(id % 7) as score", "int(id % 2) as hit")
+    got = running_counts(rows.mapInArrow(counted, rows.schema), ["g"], ["id"], ["hit"])
+    assert got.agg({"pos": "max", "cum_hit": "max"}).head().asDict() == {"max(pos)": 500, "max(cum_hit)": 250}
+    assert seen.value == 500
+
+
+def test_partitions_grow_with_the_table(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(spark.range(10), 10) == least
+    assert partitions_for(spark.range(10 * least + 1), 10) == least + 1
