@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boxdata.functions.geometry import BOX_FIELDS
+from boxdata.functions.matching import slices
 from boxdata.session import ship_package
 
 #: Stands for a missing class or position in the arrays of a pass.
@@ -40,20 +41,26 @@ def _lists(column: pa.ListArray, names: list[str]) -> tuple[np.ndarray, Columns]
     return ends, {n: flat.field(n).fill_null(NONE).to_numpy(zero_copy_only=False) for n in names}
 
 
-def over_images(dets: DataFrame, boxes: DataFrame, work: Callable[[Columns, Columns], Columns], schema: str) -> DataFrame:
-    """Rows that ``work(detections, boxes)`` makes of each (run, path) with detections, after ``run, version_id, path``.
+def over_batches(dets: DataFrame, boxes: DataFrame, work: Callable[[Columns, Columns, np.ndarray, np.ndarray], Columns],
+                 schema: str, partitions: int | None = None) -> DataFrame:
+    """Rows that ``work`` makes of many images at once, after ``run, version_id, path``.
 
-    ``work`` gets the other columns of both tables as arrays, detections by
-    descending score (ties by ``det_id``) and boxes in the order of their
-    columns; null numbers are ``NONE``. It returns arrays of equal length for
-    the columns of ``schema``. Both tables must hold numbers only, next to
-    their keys (``run``) ``version_id, path``.
+    ``work(detections, boxes, d_at, b_at)`` gets the other columns of both
+    tables as arrays; image ``k`` has the detections from ``d_at[k]`` to
+    ``d_at[k + 1]``, by descending score (ties by ``det_id``), and its boxes
+    likewise, in the order of their columns; null numbers are ``NONE``. It
+    returns arrays of equal length for the columns of ``schema`` and
+    ``image``, the number of each row's image. Both tables must hold numbers
+    only, next to their keys (``run``) ``version_id, path``. ``partitions`` is
+    how many tasks share the images (by default the session's number).
     """
     fields = [c for c in dets.columns if c not in IMAGE_KEYS]
     box_fields = [c for c in boxes.columns if c not in IMAGE_KEYS]
     ordered = F.struct((-F.col("score")).alias("_s"), F.col("det_id").alias("_d"), *fields)
     grouped = dets.groupBy(*IMAGE_KEYS).agg(F.array_sort(F.collect_list(ordered)).alias("ds"))
     known = boxes.groupBy("version_id", "path").agg(F.array_sort(F.collect_list(F.struct(*box_fields))).alias("gs"))
+    if partitions:
+        grouped = grouped.repartition(partitions, "version_id", "path")
     images = grouped.join(known, ["version_id", "path"], "left").select(*IMAGE_KEYS, "ds", "gs")
     result = StructType([images.schema[c] for c in IMAGE_KEYS] + StructType.fromDDL(schema).fields)
     arrow = to_arrow_schema(result)
@@ -64,12 +71,26 @@ def over_images(dets: DataFrame, boxes: DataFrame, work: Callable[[Columns, Colu
         for batch in batches:
             d_at, d = _lists(batch.column("ds"), fields)
             b_at, b = _lists(batch.column("gs"), box_fields)
-            made = [work({c: v[d_at[r]:d_at[r + 1]] for c, v in d.items()},
-                         {c: v[b_at[r]:b_at[r + 1]] for c, v in b.items()}) for r in range(batch.num_rows)]
-            if made:
-                row = pa.array(np.repeat(np.arange(len(made)), [len(m[names[0]]) for m in made]))
+            n_d, n_b = np.diff(d_at), np.diff(b_at)
+            for i, j in slices(n_d * (n_d + n_b)):
+                made = work({c: v[d_at[i]:d_at[j]] for c, v in d.items()}, {c: v[b_at[i]:b_at[j]] for c, v in b.items()},
+                            d_at[i:j + 1] - d_at[i], b_at[i:j + 1] - b_at[i])
+                row = pa.array(made["image"] + i)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k).take(row).cast(arrow.field(k).type) for k in IMAGE_KEYS]
-                    + [pa.array(np.concatenate([m[n] for m in made])).cast(arrow.field(n).type) for n in names], schema=arrow)
+                    + [pa.array(made[n]).cast(arrow.field(n).type) for n in names], schema=arrow)
 
     return images.mapInArrow(run, result)
+
+
+def over_images(dets: DataFrame, boxes: DataFrame, work: Callable[[Columns, Columns], Columns], schema: str) -> DataFrame:
+    """Rows that ``work(detections, boxes)`` makes of each (run, path) with detections, as in :func:`over_batches`."""
+    names = StructType.fromDDL(schema).names
+
+    def each(d: Columns, b: Columns, d_at: np.ndarray, b_at: np.ndarray) -> Columns:
+        made = [work({c: v[d_at[r]:d_at[r + 1]] for c, v in d.items()},
+                     {c: v[b_at[r]:b_at[r + 1]] for c, v in b.items()}) for r in range(len(d_at) - 1)]
+        image = np.repeat(np.arange(len(made)), [len(m[names[0]]) for m in made])
+        return {"image": image, **{n: np.concatenate([m[n] for m in made]) for n in names}}
+
+    return over_batches(dets, boxes, each, schema)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from boxdata import tables
 from boxdata.functions.geometry import BOX_FIELDS
-from boxdata.functions.matching import greedy_match, iou_matrix, suppression
+from boxdata.functions.matching import greedy_match, iou_matrix, iou_of, keep_best, match_pairs, pairs_within, places
 from boxdata.operators import annotations as ann
 from boxdata.operators import detections as dt
 from boxdata.operators import evaluation as ev
 from boxdata.operators import images as img
 from boxdata.operators import split
-from boxdata.operators.image_pass import NONE, Columns, boxes_of, over_images
-from boxdata.session import materialize
+from boxdata.operators.image_pass import NONE, Columns, boxes_of, over_batches, over_images
+from boxdata.session import materialize, partitions_for
 
 #: Object sizes by area in pixels, ends included.
 OBJECT_SIZES = {"small": (0.0, 32.0 * 32), "medium": (32.0 * 32, 96.0 * 96), "large": (96.0 * 96, float("inf"))}
@@ -60,6 +60,14 @@ def _same_class(ious: np.ndarray, a: Columns, b: Columns) -> np.ndarray:
     return np.where(a["label_id"][:, None] == b["label_id"], ious, 0.0)
 
 
+def _overlaps(a: Columns, b: Columns, a_at: np.ndarray, b_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of boxes of one image and class, and how much they overlap."""
+    i, j = pairs_within(a_at, b_at)
+    same = a["label_id"][i] == b["label_id"][j]
+    i, j = i[same], j[same]
+    return i, j, iou_of(boxes_of(a)[i], boxes_of(b)[j])
+
+
 def _or_null(name: str) -> Column:
     return F.when(F.col(name) != NONE, F.col(name)).alias(name)
 
@@ -150,37 +158,31 @@ def evaluation_by_object_size(spark: SparkSession, tables_dir: str,
         "version_id", "path", "gt_index", "label_id", *BOX_FIELDS))
     bits = 1 << np.arange(ev.N_LEVELS)
 
-    def by_size(d: Columns, g: Columns) -> Columns:
-        ious = _same_class(iou_matrix(boxes_of(d), boxes_of(g)), d, g)
-        found, counted = [], []
-        for low, high in sizes.values():
+    def by_size(d: Columns, g: Columns, d_at: np.ndarray, g_at: np.ndarray) -> Columns:
+        at, box, ious = _overlaps(d, g, d_at, g_at)
+        made = {"image": np.repeat(np.arange(len(d_at) - 1), np.diff(d_at)), **{c: d[c] for c in ("det_id", "label_id", "score")}}
+        for i, (low, high) in enumerate(sizes.values()):
             of_size = (g["area"] >= low) & (g["area"] <= high)
-            taken = greedy_match(ious, ev.IOU_LEVELS, optional=~of_size)
+            taken = match_pairs(at, box, ious, len(d["det_id"]), len(of_size), ev.IOU_LEVELS, optional=~of_size)
             hit = np.append(of_size, False)[taken]
             other = ~((d["area"] >= low) & (d["area"] <= high))
-            found.append(bits @ hit)
-            counted.append(bits @ (hit | ((taken < 0) & ~other)))
-        n = len(d["det_id"])
-        return {**{c: np.tile(d[c], len(sizes)) for c in ("det_id", "label_id", "score")},
-                "size": np.repeat(np.arange(len(sizes)), n), "found": np.concatenate(found), "counted": np.concatenate(counted)}
-
-    passed = over_images(dets, gt, by_size, "det_id int, label_id int, score double, size int, found int, counted int")
-    flags = [(F.col(c).bitwiseAND(F.lit(int(b))) != 0).cast("int").alias(f"{f}_{k}")
-             for k, b in enumerate(bits) for f, c in (("tp", "found"), ("in", "counted"))]
-
-    def sized(key: str) -> Column:
-        return F.struct(key, "size").alias(key)
-
-    matched = passed.where("counted > 0").select(sized("run"), sized("version_id"), "path", "det_id", "label_id", "score", *flags)
-    ranges = F.array(*[F.struct(F.lit(i).alias("size"), F.lit(name).alias("name"), F.lit(low).alias("low"), F.lit(high).alias("high"))
-                       for i, (name, (low, high)) in enumerate(sizes.items())])
-    counts = ev.gt_counts(gt.select("version_id", "label_id", "area", F.inline(ranges)).where("area between low and high")
-                          .select(sized("version_id"), "label_id"))
-    runs = _runs(raw).select("run", "version_id", F.inline(ranges)).select(sized("run"), sized("version_id"), "name")
-    total = counts.groupBy("version_id").agg(F.sum("n_gt").alias("n_gt"))
-    result = ev.evaluate(matched, counts, runs.drop("name"), ev.NO_THRESHOLD)
-    return (runs.join(total, "version_id", "left").join(result, "run")
-            .select("run.run", F.col("name").alias("object_size"), F.coalesce("n_gt", F.lit(0)).cast("long").alias("n_gt"),
+            made |= {f"found_{i}": bits @ hit, f"counted_{i}": bits @ (hit | ((taken < 0) & ~other))}
+        return made
+
+    flags = {c: [f"{c}_{i}" for i in range(len(sizes))] for c in ("found", "counted")}
+    passed = over_batches(dets, gt, by_size, "det_id int, label_id int, score double, " + ", ".join(
+        f"{c} int" for c in sum(flags.values(), [])), partitions_for(raw))
+    matched = passed.withColumns({c: F.array(*names) for c, names in flags.items()})
+    per_size = F.array(*[F.count_if(F.col("area").between(low, high)) for low, high in sizes.values()])
+    counts = gt.groupBy("version_id", "label_id").agg(per_size.alias("n_gt"))
+    total = (counts.select("version_id", F.posexplode("n_gt").alias("variant", "n"))
+             .groupBy("version_id", "variant").agg(F.sum("n").alias("n_gt")))
+    runs = _runs(raw)
+    names = F.posexplode(F.array(*map(F.lit, sizes))).alias("variant", "object_size")
+    result = ev.evaluate(matched, counts, runs, ev.NO_THRESHOLD)
+    return (runs.select("run", "version_id", names).join(total, ["version_id", "variant"], "left")
+            .join(result, ["run", "variant"], "left")
+            .select("run", "object_size", F.coalesce("n_gt", F.lit(0)).cast("long").alias("n_gt"),
                     F.col("precision").alias("map"), F.col("recall").alias("ar")))
 
 
@@ -190,45 +192,50 @@ def postprocessing_sweep(spark: SparkSession, tables_dir: str, overlaps: tuple[f
                          most: tuple[int, ...] = (100, 300), per_class: int = dt.PER_CLASS_CAP) -> DataFrame:
     """Output size, mAP and AR of each run for every pair of suppression limit and cap per image.
 
-    Detections are read and grouped by image once. One fold over an image
-    suppresses for all limits together. A cap only cuts the lowest scores of
-    an image, so what the higher ones matched stays, and one matching per
-    limit serves all caps.
+    Detections are read and grouped by image once, and ranked once for all
+    settings. A cap only cuts the lowest scores of an image, so what the
+    higher ones matched stays, and one matching per limit serves all caps.
     """
     raw = _raw(spark, tables_dir)
     gt = ev.ground_truth(_files(spark, tables_dir), _tags(spark, tables_dir)).select(
         "version_id", "path", "gt_index", "label_id", *BOX_FIELDS)
     bits = 1 << np.arange(ev.N_LEVELS)
 
-    def settings(d: Columns, g: Columns) -> Columns:
-        boxes = boxes_of(d)
-        kept = suppression(_same_class(iou_matrix(boxes, boxes), d, d), list(overlaps))
-        ious = _same_class(iou_matrix(boxes, boxes_of(g)), d, g)
-        classes = d["label_id"] == np.unique(d["label_id"])[:, None]
-        parts = []
-        for i, keep in enumerate(kept):
-            in_class = (np.cumsum(classes & keep, 1) * classes).max(0, initial=0)
-            rows = np.flatnonzero(keep & (in_class <= per_class))[:max(most)]
-            found = bits @ (greedy_match(ious[rows], ev.IOU_LEVELS) >= 0)
-            parts.append({**{c: d[c][rows] for c in ("det_id", "label_id", "score")}, "setting": np.full(len(rows), i),
-                          "place": np.arange(1, len(rows) + 1), "found": found})
-        return {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+    def settings(d: Columns, g: Columns, d_at: np.ndarray, g_at: np.ndarray) -> Columns:
+        n, image = len(d["det_id"]), np.repeat(np.arange(len(d_at) - 1), np.diff(d_at))
+        later, earlier, covers = _overlaps(d, d, d_at, d_at)
+        at, box, ious = _overlaps(d, g, d_at, g_at)
+        made = {"image": image, **{c: d[c] for c in ("det_id", "label_id", "score")}}
+        for i, limit in enumerate(overlaps):
+            over = (earlier < later) & (covers > limit)
+            rows = np.flatnonzero(keep_best(later[over], earlier[over], n))
+            rows = rows[places(d["label_id"][rows], image[rows]) <= per_class]
+            place = np.zeros(n, dtype=np.int64)
+            place[rows] = places(image[rows])
+            place[place > max(most)] = 0
+            stays = place[at] > 0
+            found = match_pairs(at[stays], box[stays], ious[stays], n, len(g["label_id"]), ev.IOU_LEVELS) >= 0
+            made |= {f"place_{i}": place, f"found_{i}": bits @ found}
+        used = np.any([made[f"place_{i}"] > 0 for i in range(len(overlaps))], 0)
+        return {c: v[used] for c, v in made.items()}
 
     dets = dt.unique(dt.by_image(raw)).where("label_id <> 0")
-    passed = materialize(over_images(
-        dets, gt, settings, "det_id int, label_id int, score double, setting int, place int, found int"))
-    limits, caps = F.array(*map(F.lit, overlaps)), F.array(*map(F.lit, most))
-    tried = F.struct("run", F.get(limits, "setting").alias("suppression_iou"), "max_per_image").alias("run")
-    matched = (passed.withColumn("max_per_image", F.explode(F.filter(caps, lambda c: c >= F.col("place"))))
-               .select(tried, "version_id", "path", "det_id", "label_id", "score", *[
-                   (F.col("found").bitwiseAND(F.lit(int(b))) != 0).cast("int").alias(f"tp_{k}") for k, b in enumerate(bits)]))
-    runs = (_runs(raw).withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(overlaps) - 1))))
-            .withColumn("max_per_image", F.explode(caps)).select(tried, "version_id"))
-    size = matched.groupBy("run").agg(F.count(F.lit(1)).alias("n_detections"))
-    result = ev.evaluate(matched, ev.gt_counts(gt), runs, ev.NO_THRESHOLD)
-    return result.join(size, "run", "left").select(
-        "run.*", F.coalesce("n_detections", F.lit(0)).cast("long").alias("n_detections"),
-        F.col("precision").alias("map"), F.col("recall").alias("ar"))
+    passed = materialize(over_batches(dets, gt, settings, "det_id int, label_id int, score double, " + ", ".join(
+        f"place_{i} int, found_{i} int" for i in range(len(overlaps))), partitions_for(raw)))
+    tried = [(i, limit, cap) for i, limit in enumerate(overlaps) for cap in most]
+    stays = [F.col(f"place_{i}").between(1, cap) for i, _, cap in tried]
+    matched = passed.withColumns({
+        "found": F.array(*[F.when(s, F.col(f"found_{i}")).otherwise(0) for s, (i, _, _) in zip(stays, tried)]),
+        "counted": F.array(*[F.when(s, int(bits.sum())).otherwise(0) for s in stays])})
+    size = passed.groupBy("run").agg(F.array(*map(F.count_if, stays)).alias("sizes"))
+    counts = ev.gt_counts(gt).withColumn("n_gt", F.array_repeat("n_gt", len(tried)))
+    result = ev.evaluate(matched, counts, _runs(raw), ev.NO_THRESHOLD)
+    names = F.array(*[F.struct(F.lit(v).alias("variant"), F.lit(limit).alias("suppression_iou"), F.lit(cap).alias("max_per_image"))
+                      for v, (_, limit, cap) in enumerate(tried)])
+    return (_runs(raw).select("run", F.inline(names)).join(result, ["run", "variant"], "left").join(size, "run", "left")
+            .select("run", "suppression_iou", "max_per_image",
+                    F.coalesce(F.get("sizes", F.col("variant")), F.lit(0)).cast("long").alias("n_detections"),
+                    F.col("precision").alias("map"), F.col("recall").alias("ar")))
 
 
 def class_score_thresholds(spark: SparkSession, tables_dir: str, step: float = 0.05) -> DataFrame:
