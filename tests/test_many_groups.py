@@ -1,5 +1,6 @@
 """Work on many images and classes at once: same answers as one by one, and sizes that follow the data."""
 
+import glob
 import random
 
 import numpy as np
@@ -7,6 +8,9 @@ import pytest
 
 from boxdata.functions.matching import greedy_match, iou_matrix, iou_of, keep_best, match_pairs, pairs_within
 from boxdata.operators import evaluation as ev
+from boxdata.plans import evaluation as pe
+
+from .test_evaluation import DET_SCHEMA
 
 LEVELS = ev.IOU_LEVELS
 
@@ -62,3 +66,11 @@ def test_a_class_over_many_ranges_keeps_its_precision(spark, monkeypatch):
             reached = hits * 100 // 700
             best[:reached + 1] = [max(b, hits / place) for b in best[:reached + 1]]
     assert abs(one["r"][0][0] - sum(best) / 101) < 1e-12 and abs(one["r"][1][0] - hits / 700) < 1e-12
+
+
+def test_export_writes_a_small_version_into_one_file(spark, tmp_path):
+    # Detections made up for the test: two versions, each on many images.
+    rows = [(f"r{v}", v, f"p{i}", 0, 1, 0.9, 0.0, 0.0, 0.5, 0.5) for v in (1, 2) for i in range(200)]
+    spark.createDataFrame(rows, DET_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/detections.parquet")
+    assert pe.export_detections(spark, str(tmp_path), f"{tmp_path}/out").count() == 400
+    assert [len(glob.glob(f"{tmp_path}/out/version_id={v}/*.parquet")) for v in (1, 2)] == [1, 1]
