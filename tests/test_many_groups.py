@@ -2,15 +2,19 @@
 
 import glob
 import random
+import re
 
 import numpy as np
 import pytest
 
 from boxdata.functions.matching import greedy_match, iou_matrix, iou_of, keep_best, match_pairs, pairs_within
+from boxdata.operators import detections as dt
 from boxdata.operators import evaluation as ev
 from boxdata.plans import evaluation as pe
+from boxdata.plans import manifests, model_review
 
-from .test_evaluation import DET_SCHEMA
+from .test_evaluation import DET_SCHEMA, GT_SCHEMA
+from .test_plans import _plan
 
 LEVELS = ev.IOU_LEVELS
 
@@ -74,3 +78,9 @@ def test_export_writes_a_small_version_into_one_file(spark, tmp_path):
     spark.createDataFrame(rows, DET_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/detections.parquet")
     assert pe.export_detections(spark, str(tmp_path), f"{tmp_path}/out").count() == 400
     assert [len(glob.glob(f"{tmp_path}/out/version_id={v}/*.parquet")) for v in (1, 2)] == [1, 1]
+
+
+def test_caps_get_as_many_tasks_as_suppression(spark, monkeypatch):
+    monkeypatch.setattr(dt, "partitions_for", lambda *_: 37)
+    one = spark.createDataFrame([("r", 1, "p", 0, 1, 0.9, 0.0, 0.0, 0.5, 0.5)], DET_SCHEMA)
+    assert dt.post_process(one).rdd.getNumPartitions() == 37
