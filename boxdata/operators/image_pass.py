@@ -52,15 +52,15 @@ def over_batches(dets: DataFrame, boxes: DataFrame, work: Callable[[Columns, Col
     returns arrays of equal length for the columns of ``schema`` and
     ``image``, the number of each row's image. Both tables must hold numbers
     only, next to their keys (``run``) ``version_id, path``. ``partitions`` is
-    how many tasks share the images (by default the session's number).
+    how many tasks share both tables (by default the session's number).
     """
     fields = [c for c in dets.columns if c not in IMAGE_KEYS]
     box_fields = [c for c in boxes.columns if c not in IMAGE_KEYS]
     ordered = F.struct((-F.col("score")).alias("_s"), F.col("det_id").alias("_d"), *fields)
     grouped = dets.groupBy(*IMAGE_KEYS).agg(F.array_sort(F.collect_list(ordered)).alias("ds"))
-    known = boxes.groupBy("version_id", "path").agg(F.array_sort(F.collect_list(F.struct(*box_fields))).alias("gs"))
     if partitions:
-        grouped = grouped.repartition(partitions, "version_id", "path")
+        grouped, boxes = (t.repartition(partitions, "version_id", "path") for t in (grouped, boxes))
+    known = boxes.groupBy("version_id", "path").agg(F.array_sort(F.collect_list(F.struct(*box_fields))).alias("gs"))
     images = grouped.join(known, ["version_id", "path"], "left").select(*IMAGE_KEYS, "ds", "gs")
     result = StructType([images.schema[c] for c in IMAGE_KEYS] + StructType.fromDDL(schema).fields)
     arrow = to_arrow_schema(result)

@@ -145,17 +145,18 @@ def evaluation_by_object_size(spark: SparkSession, tables_dir: str,
     as is an unmatched detection that is itself of another size. Images
     without a readable file have no pixel size and are left out.
     """
-    pixels = img.metadata(tables.load(spark, tables_dir, "image_blobs")).where("problem is null").select(
-        "path", (F.col("width") * F.lit(1.0)).alias("_w"), (F.col("height") * F.lit(1.0)).alias("_h"))
+    pixels = materialize(img.metadata(tables.load(spark, tables_dir, "image_blobs")).where("problem is null").select(
+        "path", (F.col("width") * F.lit(1.0)).alias("_w"), (F.col("height") * F.lit(1.0)).alias("_h")))
+    raw = _raw(spark, tables_dir)
+    tasks = partitions_for(raw)
 
     def with_area(rows: DataFrame) -> DataFrame:
         area = (F.col("xmax") - F.col("xmin")) * F.col("_w") * ((F.col("ymax") - F.col("ymin")) * F.col("_h"))
         return rows.join(pixels, "path").withColumn("area", area).drop("_w", "_h")
 
-    raw = _raw(spark, tables_dir)
-    dets = with_area(dt.top_per_class(dt.unique(dt.by_image(raw))))
-    gt = with_area(ev.ground_truth(_files(spark, tables_dir), _tags(spark, tables_dir)).select(
-        "version_id", "path", "gt_index", "label_id", *BOX_FIELDS))
+    dets = with_area(dt.top_per_class(dt.unique(raw.repartition(tasks, "path"))))  # the join shares this shuffle
+    gt = materialize(with_area(ev.ground_truth(_files(spark, tables_dir), _tags(spark, tables_dir)).select(
+        "version_id", "path", "gt_index", "label_id", *BOX_FIELDS).repartition(tasks, "path")))
     bits = 1 << np.arange(ev.N_LEVELS)
 
     def by_size(d: Columns, g: Columns, d_at: np.ndarray, g_at: np.ndarray) -> Columns:
@@ -171,7 +172,7 @@ def evaluation_by_object_size(spark: SparkSession, tables_dir: str,
 
     flags = {c: [f"{c}_{i}" for i in range(len(sizes))] for c in ("found", "counted")}
     passed = over_batches(dets, gt, by_size, "det_id int, label_id int, score double, " + ", ".join(
-        f"{c} int" for c in sum(flags.values(), [])), partitions_for(raw))
+        f"{c} int" for c in sum(flags.values(), [])), tasks)
     matched = passed.withColumns({c: F.array(*names) for c, names in flags.items()})
     per_size = F.array(*[F.count_if(F.col("area").between(low, high)) for low, high in sizes.values()])
     counts = gt.groupBy("version_id", "label_id").agg(per_size.alias("n_gt"))

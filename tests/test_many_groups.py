@@ -84,3 +84,8 @@ def test_caps_get_as_many_tasks_as_suppression(spark, monkeypatch):
     monkeypatch.setattr(dt, "partitions_for", lambda *_: 37)
     one = spark.createDataFrame([("r", 1, "p", 0, 1, 0.9, 0.0, 0.0, 0.5, 0.5)], DET_SCHEMA)
     assert dt.post_process(one).rdd.getNumPartitions() == 37
+
+
+def test_object_sizes_read_annotations_and_images_once(spark, sf_small):
+    plan = _plan(model_review.evaluation_by_object_size(spark, sf_small))  # what remains uses the stored boxes
+    assert "annotation_pages" not in plan and "image_blobs" not in plan
