@@ -89,3 +89,9 @@ def test_caps_get_as_many_tasks_as_suppression(spark, monkeypatch):
 def test_object_sizes_read_annotations_and_images_once(spark, sf_small):
     plan = _plan(model_review.evaluation_by_object_size(spark, sf_small))  # what remains uses the stored boxes
     assert "annotation_pages" not in plan and "image_blobs" not in plan
+
+
+def test_matching_groups_boxes_in_as_many_tasks_as_detections(spark):
+    dets = dt.by_image(spark.createDataFrame([("r", 1, "p", 0, 1, 0.9, 0.0, 0.0, 0.5, 0.5)], DET_SCHEMA), 37)
+    boxes = spark.createDataFrame([("n", 1, "p", 0, 1, 0.0, 0.0, 0.5, 0.5)], GT_SCHEMA)
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", _plan(ev.match(dets, boxes, 37)))) == {"37"}
