@@ -95,3 +95,15 @@ def test_matching_groups_boxes_in_as_many_tasks_as_detections(spark):
     dets = dt.by_image(spark.createDataFrame([("r", 1, "p", 0, 1, 0.9, 0.0, 0.0, 0.5, 0.5)], DET_SCHEMA), 37)
     boxes = spark.createDataFrame([("n", 1, "p", 0, 1, 0.0, 0.0, 0.5, 0.5)], GT_SCHEMA)
     assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", _plan(ev.match(dets, boxes, 37)))) == {"37"}
+
+
+def test_no_join_brings_the_detections_of_a_class_together(spark, monkeypatch):
+    # Detections made up for the test; class 2 has no boxes.
+    rows = [("r", 1, "p", i, 1 + i % 2, 0.9 - i / 10, *[1] * 10) for i in range(4)]
+    matched = spark.createDataFrame(rows, "run string, version_id long, path string, det_id int, label_id int, score double, "
+                                    + ", ".join(f"tp_{k} int" for k in range(10)))
+    counts = spark.createDataFrame([(1, 1, 2)], "version_id long, label_id int, n_gt long")
+    ranked = []
+    monkeypatch.setattr(ev, "over_groups", lambda df, *a, f=ev.over_groups: ranked.append(df) or f(df, *a))
+    assert [(r.label_id, r.recall[0]) for r in ev.precision_curves(matched, counts, ev.NO_THRESHOLD).collect()] == [(1, 1.0)]
+    assert "Join" not in _plan(ranked[0])
