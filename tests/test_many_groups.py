@@ -107,3 +107,7 @@ def test_no_join_brings_the_detections_of_a_class_together(spark, monkeypatch):
     monkeypatch.setattr(ev, "over_groups", lambda df, *a, f=ev.over_groups: ranked.append(df) or f(df, *a))
     assert [(r.label_id, r.recall[0]) for r in ev.precision_curves(matched, counts, ev.NO_THRESHOLD).collect()] == [(1, 1.0)]
     assert "Join" not in _plan(ranked[0])
+
+
+def test_average_recall_reads_annotations_once(spark, sf_small):
+    assert "annotation_pages" not in _plan(pe.average_recall(spark, sf_small))  # what remains uses the stored boxes
