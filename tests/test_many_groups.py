@@ -111,3 +111,10 @@ def test_no_join_brings_the_detections_of_a_class_together(spark, monkeypatch):
 
 def test_average_recall_reads_annotations_once(spark, sf_small):
     assert "annotation_pages" not in _plan(pe.average_recall(spark, sf_small))  # what remains uses the stored boxes
+
+
+def test_records_read_split_manifests_once(spark, sf_small, tmp_path, monkeypatch):
+    reads = []
+    monkeypatch.setattr(manifests.mf, "read_csv", lambda *a, f=manifests.mf.read_csv, **b: reads.append(a) or f(*a, **b))
+    assert manifests.manifests_to_records(spark, sf_small, str(tmp_path / "out")).count() > 0
+    assert len(reads) == 1
